@@ -39,19 +39,23 @@ def with_ranges(df: DataFrame, order_col: str, ranges: int | None = None) -> Dat
     return bucketed.withColumn(RANGE_COL, F.col(RANGE_COL).cast("int")).drop(dbl)
 
 
-def number_rows(df: DataFrame, order_col: str, start: int = 1, out_col: str = "row_id",
+def number_rows(df: DataFrame, order_cols, start: int = 1, out_col: str = "row_id",
                 ranges: int | None = None) -> DataFrame:
-    """Consecutive numbers ``start, start+1, ...`` in ``order_col`` order.
+    """Consecutive numbers ``start, start+1, ...`` in ``order_cols`` order.
 
-    ``order_col`` must be unique and non-null.
+    The order columns together must be unique and non-null; ranges are cut
+    on the first one, so equal leading values share a range.
     """
+    if isinstance(order_cols, str):
+        order_cols = [order_cols]
+    order_col = order_cols[0]
     ranged = with_ranges(df, order_col, ranges)
     sizes = ranged.groupBy(RANGE_COL).agg(F.count(F.lit(1)).alias("_n"))
     offsets = sizes.select(
         RANGE_COL,
         (F.sum("_n").over(Window.orderBy(RANGE_COL).rowsBetween(Window.unboundedPreceding, -1))).alias("_off"),
     ).fillna(0, subset=["_off"])
-    w = Window.partitionBy(RANGE_COL).orderBy(order_col)
+    w = Window.partitionBy(RANGE_COL).orderBy(*order_cols)
     return (
         ranged.join(F.broadcast(offsets), RANGE_COL)
         .withColumn(out_col, F.lit(start) + F.col("_off") + F.row_number().over(w) - 1)

@@ -18,12 +18,14 @@ STORAGE_OPTION = "holdfast.storage.dir"
 
 
 def build_session(master: str = "local[*]", app: str = "holdfast", shuffle_partitions: int = 8,
-                  extra: dict | None = None) -> SparkSession:
+                  driver_memory: str = "8g", extra: dict | None = None) -> SparkSession:
     """A session with the settings the jobs assume: UTC, AQE, Arrow, no UI."""
     builder = (
         SparkSession.builder.master(master)
         .appName(app)
+        .config("spark.driver.memory", driver_memory)
         .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
