@@ -9,6 +9,7 @@ earlier versions are never touched.
 
 from __future__ import annotations
 
+import tempfile
 import time
 import uuid
 
@@ -42,7 +43,12 @@ def build_session(master: str = "local[*]", app: str = "holdfast", shuffle_parti
 
 
 def checkpoint_dir(spark: SparkSession) -> str | None:
-    """The checkpoint directory the cluster names, if any."""
+    """The checkpoint directory the cluster names.
+
+    On a cluster this is ``spark.checkpoint.dir`` (a shared folder).  Only a
+    ``local`` master, whose single machine is the whole cluster, falls back to
+    a fresh folder of its own when none is named.
+    """
     sc = spark.sparkContext
     found = sc.getCheckpointDir()
     if found:
@@ -51,6 +57,9 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
     if conf:
         sc.setCheckpointDir(conf)
         return sc.getCheckpointDir()
+    if sc.master.startswith("local"):
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="holdfast-ckpt-"))
+        return sc.getCheckpointDir()
     return None
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from holdfast.schemas import TABLE_SCHEMAS
+from holdfast.session import checkpoint_dir
 
 
 def table_path(tables_dir: str, name: str) -> str:
@@ -12,7 +13,12 @@ def table_path(tables_dir: str, name: str) -> str:
 
 
 def load(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Read one stored table; the project's own tables get their fixed schema."""
+    """Read one stored table; the project's own tables get their fixed schema.
+
+    Jobs over these tables cut long lineages with ``checkpoint()``, so the
+    session's checkpoint folder is resolved here once.
+    """
+    checkpoint_dir(spark)
     reader = spark.read
     schema = TABLE_SCHEMAS.get(name)
     if schema is not None:
