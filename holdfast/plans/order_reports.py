@@ -245,3 +245,82 @@ def approx_top_customers(spark: SparkSession, tables_dir: str, share: float = 0.
     )
     total = counts.select(F.sum("approx_orders")).scalar()
     return counts.filter(F.col("approx_orders") >= total * F.lit(share))
+
+
+# Reference SQL (DuckDB dialect, tables as views under their own names) stating
+# what the reports above return; the test suite compares each job with it.
+
+STATUS_TRANSITIONS_SQL = """
+WITH r AS (SELECT DISTINCT * FROM order_log WHERE key IS NOT NULL AND "value" IS NOT NULL),
+t AS (
+  SELECT lag("value".status) OVER (PARTITION BY key ORDER BY seq) AS from_status,
+         "value".status AS to_status,
+         row_number() OVER (PARTITION BY key ORDER BY seq) AS rn
+  FROM r)
+SELECT from_status, to_status, count(*) AS transitions FROM t WHERE rn > 1 GROUP BY 1, 2
+"""
+
+_LATEST = """
+latest AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY key ORDER BY seq DESC) AS rn
+    FROM order_log WHERE key IS NOT NULL)
+  WHERE rn = 1 AND "value" IS NOT NULL)
+"""
+
+DAILY_REVENUE_SQL = f"""
+WITH {_LATEST}
+SELECT CAST(ts AS DATE) AS day, count(*) AS orders, CAST(sum("value".price) AS BIGINT) AS revenue
+FROM latest WHERE "value".status = 'CONFIRMED' GROUP BY 1
+"""
+
+PRODUCT_DEMAND_DAILY_SQL = """
+WITH r AS (SELECT DISTINCT * FROM order_log WHERE "value" IS NOT NULL AND "value".product_id IS NOT NULL)
+SELECT "value".product_id AS product_id, CAST(ts AS DATE) AS day,
+       count(*) FILTER (WHERE "value".status = 'NEW') AS orders,
+       CAST(coalesce(sum("value".product_count) FILTER (WHERE "value".status = 'NEW'), 0) AS BIGINT)
+         AS units_ordered,
+       CAST(coalesce(sum("value".product_count) FILTER (WHERE "value".status = 'CONFIRMED'), 0) AS BIGINT)
+         AS units_confirmed
+FROM r WHERE "value".status IN ('NEW', 'CONFIRMED') GROUP BY 1, 2
+"""
+
+CUSTOMER_SPEND_TOP_SQL = f"""
+WITH {_LATEST},
+s AS (
+  SELECT "value".customer_id AS customer_id, CAST(sum("value".price) AS BIGINT) AS spend, count(*) AS orders
+  FROM latest WHERE "value".status = 'CONFIRMED' AND "value".customer_id IS NOT NULL GROUP BY 1),
+ranked AS (SELECT CAST(row_number() OVER (ORDER BY spend DESC, customer_id) AS INTEGER) AS rank, * FROM s)
+SELECT rank, ranked.customer_id, c.name, spend, orders
+FROM ranked LEFT JOIN customer_accounts c ON c.id = ranked.customer_id WHERE rank <= 100
+"""
+
+OUTCOME_COUNTS_HOURLY_SQL = """
+WITH r AS (SELECT DISTINCT * FROM order_log
+           WHERE "value" IS NOT NULL AND "value".status IN ('CONFIRMED', 'REJECTED', 'ROLLBACK'))
+SELECT date_trunc('hour', ts) AS window_start, "value".status AS status, "value".source AS source,
+       count(*) AS outcomes, CAST(sum("value".price) AS BIGINT) AS value
+FROM r GROUP BY 1, 2, 3
+"""
+
+REDELIVERED_ORDERS_SQL = """
+WITH r AS (SELECT DISTINCT * FROM order_log
+           WHERE key IS NOT NULL AND "value" IS NOT NULL AND "value".status = 'NEW')
+SELECT key, min(seq) AS first_seq, count(DISTINCT seq) AS deliveries, max(seq) AS last_seq
+FROM r GROUP BY key, "value" HAVING count(DISTINCT seq) >= 2
+"""
+
+ID_COLLISIONS_SQL = """
+WITH r AS (SELECT DISTINCT * FROM order_log
+           WHERE key IS NOT NULL AND "value" IS NOT NULL AND "value".status = 'NEW')
+SELECT key, count(DISTINCT "value") AS distinct_orders, min(seq) AS first_seq, max(seq) AS last_seq
+FROM r GROUP BY key HAVING count(DISTINCT "value") >= 2
+"""
+
+LATEST_ORDERS_SQL = f"""
+WITH {_LATEST}
+SELECT key, "value".id AS id, "value".customer_id AS customer_id, "value".product_id AS product_id,
+       "value".product_count AS product_count, "value".price AS price, "value".status AS status,
+       "value".source AS source
+FROM latest
+"""

@@ -207,3 +207,71 @@ def approx_reply_delay_quantiles(spark: SparkSession, tables_dir: str, accuracy:
         F.percentile_approx("delay", [0.5, 0.9, 0.99], accuracy).alias("q"),
     )
     return g.select("side", "replies", *[F.col("q")[i].alias(n) for i, n in enumerate(["p50", "p90", "p99"])])
+
+
+# Reference SQL (DuckDB dialect, tables as views under their own names) stating
+# what the reports above return; the test suite compares each job with it.
+
+JOIN_REPLIES_SQL = """
+WITH p AS (SELECT DISTINCT * FROM payment_replies WHERE key IS NOT NULL AND "value" IS NOT NULL),
+s AS (SELECT DISTINCT * FROM stock_replies WHERE key IS NOT NULL AND "value" IS NOT NULL)
+SELECT p.seq AS payment_seq, s.seq AS stock_seq, p.key AS key, p.ts AS payment_ts, s.ts AS stock_ts,
+       greatest(p.ts, s.ts) AS ts, p."value".status AS payment_status, s."value".status AS stock_status
+FROM p JOIN s ON p.key = s.key
+ AND s.ts BETWEEN p.ts - INTERVAL 10 SECOND AND p.ts + INTERVAL 10 SECOND
+"""
+
+REJECTION_RATE_BY_CUSTOMER_SQL = """
+WITH r AS (SELECT DISTINCT * FROM payment_replies WHERE "value" IS NOT NULL AND "value".customer_id IS NOT NULL),
+c AS (
+  SELECT "value".customer_id AS customer_id, count(*) AS replies,
+         count(*) FILTER (WHERE "value".status = 'ACCEPT') AS accepts,
+         count(*) FILTER (WHERE "value".status = 'REJECT') AS rejects
+  FROM r GROUP BY 1)
+SELECT customer_id, replies, accepts, rejects,
+       CASE WHEN accepts + rejects = 0 THEN NULL ELSE rejects / (accepts + rejects) END AS reject_rate
+FROM c
+"""
+
+TOP_REJECTED_PRODUCTS_SQL = """
+WITH r AS (SELECT DISTINCT * FROM stock_replies WHERE "value" IS NOT NULL AND "value".product_id IS NOT NULL),
+c AS (
+  SELECT "value".product_id AS product_id, count(*) FILTER (WHERE "value".status = 'REJECT') AS rejects,
+         count(*) AS replies
+  FROM r GROUP BY 1),
+ranked AS (
+  SELECT CAST(row_number() OVER (ORDER BY rejects DESC, product_id) AS INTEGER) AS rank, product_id, rejects, replies
+  FROM c WHERE rejects > 0)
+SELECT * FROM ranked WHERE rank <= 10
+"""
+
+MISSING_REPLIES_SQL = """
+WITH o AS (SELECT DISTINCT key FROM order_log
+           WHERE key IS NOT NULL AND "value" IS NOT NULL AND "value".status = 'NEW'),
+p AS (SELECT DISTINCT key FROM payment_replies WHERE "value" IS NOT NULL),
+s AS (SELECT DISTINCT key FROM stock_replies WHERE "value" IS NOT NULL)
+SELECT o.key AS key, p.key IS NOT NULL AS has_payment, s.key IS NOT NULL AS has_stock
+FROM o LEFT JOIN p ON p.key = o.key LEFT JOIN s ON s.key = o.key
+WHERE p.key IS NULL OR s.key IS NULL
+"""
+
+ORPHAN_REPLIES_SQL = """
+WITH o AS (SELECT DISTINCT key FROM order_log
+           WHERE key IS NOT NULL AND "value" IS NOT NULL AND "value".status = 'NEW'),
+r AS (
+  SELECT DISTINCT 'payment' AS side, seq, key, "value".status AS status FROM payment_replies
+  WHERE key IS NOT NULL AND "value" IS NOT NULL
+  UNION ALL
+  SELECT DISTINCT 'stock' AS side, seq, key, "value".status AS status FROM stock_replies
+  WHERE key IS NOT NULL AND "value" IS NOT NULL)
+SELECT side, seq, key, status FROM r WHERE NOT EXISTS (SELECT 1 FROM o WHERE o.key = r.key)
+"""
+
+OPEN_HOLDS_SQL = """
+WITH h AS (SELECT DISTINCT * FROM payment_replies
+           WHERE key IS NOT NULL AND "value" IS NOT NULL AND "value".status = 'ACCEPT'
+             AND "value".customer_id IS NOT NULL),
+d AS (SELECT DISTINCT key FROM order_log WHERE "value".status IN ('CONFIRMED', 'REJECTED', 'ROLLBACK'))
+SELECT "value".customer_id AS customer_id, count(*) AS open_orders, CAST(sum("value".price) AS BIGINT) AS held_amount
+FROM h WHERE NOT EXISTS (SELECT 1 FROM d WHERE d.key = h.key) GROUP BY 1
+"""
