@@ -34,7 +34,9 @@ from holdfast.session import checkpoint_dir, new_version_dir
 from holdfast.sources.store import _fs, read_batches
 from holdfast.sources.tables import load, table_path
 from holdfast.sources.wire import decode_records
-from holdfast.streaming.sinks import append_once, read_latest, read_version_before, upsert_version, versions
+from holdfast.streaming.sinks import (
+    append_once, publish_version, read_latest, read_version_before, upsert_version, versions,
+)
 
 REPLY_LATENESS = "24 hours"
 LOG_LATENESS = "7 days"
@@ -264,7 +266,7 @@ def start_ingest_orders(spark: SparkSession, tables_dir: str, out_dir: str, star
         issued = numbered.count()
         append_once(as_log_records(numbered), f"{out_dir}/log", batch_id)
         append_once(numbered, f"{out_dir}/orders", batch_id)
-        upsert_version(spark.createDataFrame([(first + issued - 1,)], mark_schema), marks, batch_id, ["last_id"])
+        publish_version(spark.createDataFrame([(first + issued - 1,)], mark_schema), marks, batch_id)
         numbered.unpersist()
 
     run_until_done(subs.writeStream.foreachBatch(each_batch), out_dir)
