@@ -152,3 +152,44 @@ def upsert_accounts(spark: SparkSession, tables_dir: str) -> DataFrame:
     result = apply_saves(accounts, releases.unionByName(inserts))
     path = write_version(result, "customer_accounts")
     return spark.read.parquet(path)
+
+
+# Reference SQL (DuckDB dialect, tables as views under their own names) stating
+# what the account jobs above return; the test suite compares each job with it.
+
+LOOKUP_CUSTOMER_SQL = """
+WITH o AS (SELECT DISTINCT * FROM order_log WHERE "value" IS NOT NULL AND "value".status = 'NEW')
+SELECT o.seq, o.key, "value".customer_id AS customer_id, "value".price AS price, c.name, c.available, c.reserved
+FROM o JOIN customer_accounts c ON c.id = "value".customer_id
+"""
+
+UNKNOWN_ACCOUNTS_SQL = """
+WITH o AS (SELECT DISTINCT * FROM order_log WHERE "value" IS NOT NULL AND "value".status = 'NEW')
+SELECT seq, 'payment' AS side, key, "value".customer_id AS account_id,
+       CASE WHEN "value".customer_id IS NULL THEN 'null' ELSE 'missing' END AS reason
+FROM o WHERE "value".customer_id IS NULL
+   OR NOT EXISTS (SELECT 1 FROM customer_accounts c WHERE c.id = "value".customer_id)
+UNION ALL
+SELECT seq, 'stock' AS side, key, "value".product_id AS account_id,
+       CASE WHEN "value".product_id IS NULL THEN 'null' ELSE 'missing' END AS reason
+FROM o WHERE "value".product_id IS NULL
+   OR NOT EXISTS (SELECT 1 FROM product_accounts p WHERE p.id = "value".product_id)
+"""
+
+COMMIT_PAYMENT_SQL = """
+WITH r AS (SELECT DISTINCT * FROM order_log WHERE "value" IS NOT NULL AND "value".status = 'CONFIRMED'),
+s AS (SELECT "value".customer_id AS id, count(*) AS n, sum("value".price) AS amount FROM r GROUP BY 1)
+SELECT c.id, c.available, CAST(c.reserved - coalesce(s.amount, 0) AS BIGINT) AS reserved,
+       coalesce(s.n, 0) AS confirmed_records, CAST(coalesce(s.amount, 0) AS BIGINT) AS confirmed_amount
+FROM customer_accounts c LEFT JOIN s ON s.id = c.id
+"""
+
+RELEASE_PAYMENT_SQL = """
+WITH r AS (SELECT DISTINCT * FROM order_log
+           WHERE "value" IS NOT NULL AND "value".status = 'ROLLBACK' AND lower("value".source) <> 'payment'),
+s AS (SELECT "value".customer_id AS id, count(*) AS n, sum("value".price) AS amount FROM r GROUP BY 1)
+SELECT c.id, CAST(c.available + coalesce(s.amount, 0) AS BIGINT) AS available,
+       CAST(c.reserved - coalesce(s.amount, 0) AS BIGINT) AS reserved,
+       coalesce(s.n, 0) AS released_records, CAST(coalesce(s.amount, 0) AS BIGINT) AS released_amount
+FROM customer_accounts c LEFT JOIN s ON s.id = c.id
+"""

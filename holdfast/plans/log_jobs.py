@@ -96,3 +96,25 @@ def expire_log(spark: SparkSession, tables_dir: str, as_of: dt.datetime = DEFAUL
     kept = state.expire_log(load(spark, tables_dir, "order_log"), as_of, retention)
     path = write_version(kept, "order_log_retained")
     return spark.read.schema(LOG_SCHEMA).parquet(path)
+
+
+# Reference SQL (DuckDB dialect, tables as views under their own names) stating
+# what the log jobs above return; the test suite compares each job with it.
+
+COMPACT_LOG_SQL = """
+SELECT key, ts, seq, "value" FROM (
+  SELECT *, row_number() OVER (PARTITION BY key ORDER BY seq DESC) AS rn FROM order_log WHERE key IS NOT NULL)
+WHERE rn = 1
+"""
+
+EXPIRE_LOG_SQL = """
+SELECT key, ts, seq, "value" FROM order_log WHERE ts >= TIMESTAMPTZ '2026-03-05 00:00:00+00'
+"""
+
+LIST_ORDERS_SQL = """
+SELECT "value".id AS id, "value".customer_id AS customer_id, "value".product_id AS product_id,
+       "value".product_count AS product_count, "value".price AS price, "value".status AS status,
+       "value".source AS source
+FROM (SELECT *, row_number() OVER (PARTITION BY key ORDER BY seq DESC) AS rn FROM order_log WHERE key IS NOT NULL)
+WHERE rn = 1 AND "value" IS NOT NULL
+"""

@@ -324,3 +324,30 @@ SELECT key, "value".id AS id, "value".customer_id AS customer_id, "value".produc
        "value".source AS source
 FROM latest
 """
+
+HOT_ACCOUNTS_SQL = """
+WITH r AS (SELECT DISTINCT * FROM order_log WHERE "value" IS NOT NULL AND "value".status = 'NEW'),
+c AS (
+  SELECT 'customer' AS ledger, "value".customer_id AS id, count(*) AS orders FROM r
+  WHERE "value".customer_id IS NOT NULL GROUP BY 2
+  UNION ALL
+  SELECT 'product' AS ledger, "value".product_id AS id, count(*) AS orders FROM r
+  WHERE "value".product_id IS NOT NULL GROUP BY 2),
+ranked AS (
+  SELECT ledger, CAST(row_number() OVER (PARTITION BY ledger ORDER BY orders DESC, id) AS INTEGER) AS rank, id,
+         orders, orders / sum(orders) OVER (PARTITION BY ledger) AS share
+  FROM c)
+SELECT * FROM ranked WHERE rank <= 20
+"""
+
+OUTCOME_LATENCY_SQL = """
+WITH r AS (SELECT DISTINCT * FROM order_log WHERE key IS NOT NULL AND "value" IS NOT NULL),
+n AS (SELECT key, min(seq) AS nseq FROM r WHERE "value".status = 'NEW' GROUP BY key),
+nt AS (SELECT n.key, n.nseq, r.ts AS nts FROM n JOIN r ON r.key = n.key AND r.seq = n.nseq),
+o AS (
+  SELECT nt.key, nt.nts, r.ts, r."value".status AS status,
+         row_number() OVER (PARTITION BY nt.key ORDER BY r.seq) AS rn
+  FROM nt JOIN r ON r.key = nt.key AND r.seq > nt.nseq
+  WHERE r."value".status IN ('CONFIRMED', 'REJECTED', 'ROLLBACK'))
+SELECT key, status, (epoch_us(ts) - epoch_us(nts)) / 1e6 AS latency_seconds FROM o WHERE rn = 1
+"""

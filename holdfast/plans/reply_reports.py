@@ -275,3 +275,21 @@ d AS (SELECT DISTINCT key FROM order_log WHERE "value".status IN ('CONFIRMED', '
 SELECT "value".customer_id AS customer_id, count(*) AS open_orders, CAST(sum("value".price) AS BIGINT) AS held_amount
 FROM h WHERE NOT EXISTS (SELECT 1 FROM d WHERE d.key = h.key) GROUP BY 1
 """
+
+DECIDE_OUTCOME_SQL = """
+WITH p AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY key ORDER BY seq DESC) AS rn FROM payment_replies
+                 WHERE key IS NOT NULL AND "value" IS NOT NULL) WHERE rn = 1),
+s AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY key ORDER BY seq DESC) AS rn FROM stock_replies
+                 WHERE key IS NOT NULL AND "value" IS NOT NULL) WHERE rn = 1),
+j AS (SELECT p.key, p."value".status AS ps, s."value".status AS ss, p."value" AS v FROM p JOIN s ON p.key = s.key)
+SELECT key, ps AS payment_status, ss AS stock_status, v.id AS id, v.customer_id AS customer_id,
+       v.product_id AS product_id, v.product_count AS product_count, v.price AS price,
+       CASE WHEN ps = 'ACCEPT' AND ss = 'ACCEPT' THEN 'CONFIRMED'
+            WHEN ps = 'REJECT' AND ss = 'REJECT' THEN 'REJECTED'
+            WHEN ps = 'REJECT' OR ss = 'REJECT' THEN 'ROLLBACK' END AS status,
+       CASE WHEN ps = 'REJECT' AND ss <> 'REJECT' THEN 'PAYMENT'
+            WHEN ss = 'REJECT' AND ps <> 'REJECT' THEN 'STOCK' END AS source
+FROM j WHERE ps IS NOT NULL AND ss IS NOT NULL
+"""

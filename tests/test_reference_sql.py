@@ -4,7 +4,7 @@ import pytest
 
 from conftest import tables
 from helpers import duck_rows, rows_of
-from holdfast.plans import log_jobs, order_reports as O, reply_reports as R
+from holdfast.plans import account_jobs as A, log_jobs, order_reports as O, reply_reports as R
 from holdfast.streaming import jobs as S
 
 CASES = {
@@ -22,6 +22,16 @@ CASES = {
     "missing_replies": (R.missing_replies, R.MISSING_REPLIES_SQL),
     "orphan_replies": (R.orphan_replies, R.ORPHAN_REPLIES_SQL),
     "open_holds": (R.open_holds, R.OPEN_HOLDS_SQL),
+    "decide_outcome": (R.decide_outcome, R.DECIDE_OUTCOME_SQL),
+    "hot_accounts": (O.hot_accounts, O.HOT_ACCOUNTS_SQL),
+    "outcome_latency": (O.outcome_latency, O.OUTCOME_LATENCY_SQL),
+    "compact_log": (log_jobs.compact_log, log_jobs.COMPACT_LOG_SQL),
+    "expire_log": (log_jobs.expire_log, log_jobs.EXPIRE_LOG_SQL),
+    "list_orders": (log_jobs.list_orders, log_jobs.LIST_ORDERS_SQL),
+    "lookup_customer": (A.lookup_customer, A.LOOKUP_CUSTOMER_SQL),
+    "unknown_accounts": (A.unknown_accounts, A.UNKNOWN_ACCOUNTS_SQL),
+    "commit_payment": (A.commit_payment, A.COMMIT_PAYMENT_SQL),
+    "release_payment": (A.release_payment, A.RELEASE_PAYMENT_SQL),
 }
 
 STREAM_CASES = {
