@@ -35,6 +35,17 @@ def write_version(df: DataFrame, name: str) -> str:
     return path
 
 
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as a new version and read it back: a plan with no lineage behind it.
+
+    Iterative jobs use this between rounds; unlike ``checkpoint()``, the
+    result carries no reference to the plan that produced it, so planning
+    time stays flat however many rounds run.
+    """
+    path = write_version(df, name)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def batch_folder(log_dir: str, batch_id: int | str) -> str:
     return f"{log_dir.rstrip('/')}/batch-{batch_id}"
 
