@@ -363,7 +363,7 @@ def start_saga(spark: SparkSession, tables_dir: str, out_dir: str, max_files: in
         prod_before = read_version_before(spark, f"{out_dir}/products", batch_id, ACCOUNT_SCHEMA, products0)
         cust = cust_before.join(batch.select(F.col("customer_id").alias("id")).distinct(), "id", "left_semi")
         prod = prod_before.join(batch.select(F.col("product_id").alias("id")).distinct(), "id", "left_semi")
-        r = run_saga(batch, cust, prod, compensation)
+        r = run_saga(batch, cust, prod, compensation, epochs=1)
         append_once(final_state(batch, r.pairs).withColumn("batch", F.lit(batch_id).cast("long")),
                     f"{out_dir}/outcomes", batch_id)
         for name, closing, before0 in (("customers", r.customers, customers0), ("products", r.products, products0)):
