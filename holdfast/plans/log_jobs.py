@@ -118,3 +118,33 @@ SELECT "value".id AS id, "value".customer_id AS customer_id, "value".product_id
 FROM (SELECT *, row_number() OVER (PARTITION BY key ORDER BY seq DESC) AS rn FROM order_log WHERE key IS NOT NULL)
 WHERE rn = 1 AND "value" IS NOT NULL
 """
+
+ROUTE_ORDERS_SQL = """
+WITH r AS (SELECT DISTINCT * FROM order_log)
+SELECT seq, key, "value".status AS status,
+       CASE WHEN "value" IS NULL OR "value".status IS NULL THEN 'invalid'
+            WHEN "value".status = 'NEW' THEN 'reserve'
+            WHEN "value".status = 'CONFIRMED' THEN 'settle'
+            WHEN "value".status = 'ROLLBACK' AND "value".source IS NOT NULL THEN 'settle'
+            WHEN "value".status = 'ROLLBACK' THEN 'invalid'
+            ELSE 'ignore' END AS route
+FROM r
+"""
+
+VALIDATE_ORDER_LOG_SQL = """
+WITH r AS (SELECT DISTINCT * FROM order_log)
+SELECT seq, key, reason FROM (
+  SELECT seq, key,
+         CASE WHEN key IS NULL THEN 'null_key'
+              WHEN "value" IS NULL THEN NULL
+              WHEN "value".id IS NULL OR "value".id <> key THEN 'key_mismatch'
+              WHEN "value".status IS NULL THEN 'null_status'
+              WHEN "value".status NOT IN ('NEW', 'CONFIRMED', 'REJECTED', 'ROLLBACK') THEN 'unknown_status'
+              WHEN "value".status = 'ROLLBACK' AND coalesce("value".source NOT IN ('PAYMENT', 'STOCK'), TRUE)
+                THEN 'bad_source'
+              WHEN "value".customer_id IS NULL THEN 'null_customer'
+              WHEN "value".product_id IS NULL THEN 'null_product'
+         END AS reason
+  FROM r)
+WHERE reason IS NOT NULL
+"""

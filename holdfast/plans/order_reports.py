@@ -351,3 +351,26 @@ o AS (
   WHERE r."value".status IN ('CONFIRMED', 'REJECTED', 'ROLLBACK'))
 SELECT key, status, (epoch_us(ts) - epoch_us(nts)) / 1e6 AS latency_seconds FROM o WHERE rn = 1
 """
+
+ORDER_HISTORY_SQL = """
+WITH r AS (SELECT DISTINCT * FROM order_log WHERE key IS NOT NULL AND "value" IS NOT NULL)
+SELECT key, list("value".status ORDER BY seq) AS statuses, count(*) AS records,
+       arg_min(ts, seq) AS first_ts, arg_max(ts, seq) AS last_ts
+FROM r GROUP BY key
+"""
+
+LATE_RECORDS_SQL = """
+WITH r AS (SELECT DISTINCT * FROM order_log),
+m AS (SELECT seq, key, ts,
+             max(ts) OVER (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prior_max_ts
+      FROM r)
+SELECT seq, key, ts, prior_max_ts, (epoch_us(prior_max_ts) - epoch_us(ts)) / 1e6 AS lag_seconds
+FROM m WHERE ts < prior_max_ts - INTERVAL 10 SECOND
+"""
+
+STUCK_ORDERS_SQL = f"""
+WITH {_LATEST}
+SELECT key, "value".customer_id AS customer_id, "value".product_id AS product_id, "value".price AS price, ts
+FROM latest
+WHERE "value".status = 'NEW' AND ts < (SELECT max(ts) FROM order_log) - INTERVAL 1 HOUR
+"""

@@ -32,12 +32,18 @@ CASES = {
     "unknown_accounts": (A.unknown_accounts, A.UNKNOWN_ACCOUNTS_SQL),
     "commit_payment": (A.commit_payment, A.COMMIT_PAYMENT_SQL),
     "release_payment": (A.release_payment, A.RELEASE_PAYMENT_SQL),
+    "route_orders": (log_jobs.route_orders, log_jobs.ROUTE_ORDERS_SQL),
+    "validate_order_log": (log_jobs.validate_order_log, log_jobs.VALIDATE_ORDER_LOG_SQL),
+    "order_history": (O.order_history, O.ORDER_HISTORY_SQL),
+    "late_records": (O.late_records, O.LATE_RECORDS_SQL),
+    "stuck_orders": (O.stuck_orders, O.STUCK_ORDERS_SQL),
 }
 
 STREAM_CASES = {
     "stream_outcome_counts": (S.stream_outcome_counts, O.OUTCOME_COUNTS_HOURLY_SQL),
     "stream_latest_orders": (S.stream_latest_orders, O.LATEST_ORDERS_SQL),
     "stream_join_replies": (S.stream_join_replies, R.JOIN_REPLIES_SQL),
+    "stream_validate_order_log": (S.stream_validate_order_log, log_jobs.VALIDATE_ORDER_LOG_SQL),
 }
 
 
