@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.evaluation import BinaryClassificationEvaluator
+from pyspark.ml.functions import vector_to_array
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -112,6 +112,30 @@ def outcome_training_rows(log: DataFrame, customers: DataFrame, products: DataFr
     ).filter(F.col("label").isNotNull())
 
 
+AUC_BINS = 10_000
+
+
+def binned_auc(scored: DataFrame, bins: int = AUC_BINS) -> float:
+    """Area under ROC from a histogram of scores in ``bins`` buckets.
+
+    The histogram is a grouped count (at most ``bins + 1`` rows), so only that
+    bounded table reaches the driver; ties within a bucket count one half.
+    """
+    p1 = vector_to_array(F.col("probability"))[1]
+    hist = scored.groupBy(F.floor(p1 * F.lit(bins)).alias("b")).agg(
+        F.sum("label").alias("pos"), F.sum(1.0 - F.col("label")).alias("neg")
+    ).collect()
+    total_pos = sum(r["pos"] for r in hist)
+    total_neg = sum(r["neg"] for r in hist)
+    if not total_pos or not total_neg:
+        return float("nan")
+    above, area = 0.0, 0.0
+    for r in sorted(hist, key=lambda r: r["b"], reverse=True):
+        area += r["neg"] * (above + 0.5 * r["pos"])
+        above += r["pos"]
+    return area / (total_pos * total_neg)
+
+
 def outcome_model(spark: SparkSession, tables_dir: str, holdout: float = 0.2) -> DataFrame:
     """Fit a logistic model on earlier orders and score the later ``holdout`` share.
 
@@ -133,7 +157,7 @@ def outcome_model(spark: SparkSession, tables_dir: str, holdout: float = 0.2) ->
     ])
     model = pipeline.fit(train)
     scored = model.transform(test)
-    auc = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="rawPrediction").evaluate(scored)
+    auc = binned_auc(scored)
     stats = scored.agg(
         F.count(F.lit(1)).alias("test_rows"),
         F.avg("label").alias("positive_rate"),
@@ -160,31 +184,69 @@ def hourly_units(log: DataFrame) -> DataFrame:
     )
 
 
-def seasonal_forecast(units: DataFrame, products: DataFrame, first: int, days: int, horizon_start: int,
-                      recent_weight: float = 0.5) -> DataFrame:
-    """Forecast 24 hours from ``horizon_start`` for every product.
+# Candidate forecasts: weights of (hour-of-day profile, flat mean rate, last day's rate).
+CANDIDATES = {
+    "profile": (1.0, 0.0, 0.0),
+    "flat": (0.0, 1.0, 0.0),
+    "recent": (0.0, 0.0, 1.0),
+    "profile_flat": (0.5, 0.5, 0.0),
+    "flat_recent": (0.0, 0.5, 0.5),
+    "profile_recent": (0.5, 0.0, 0.5),
+}
+
+
+def forecast_components(units: DataFrame, products: DataFrame, first: int, days: int, horizon_start: int) -> DataFrame:
+    """Per product and hour of day of the 24 hours from ``horizon_start``: the three component forecasts.
 
-    The forecast for an hour of day blends the product's mean at that hour
-    over ``days`` history days (missing hours count as zero) with its mean
-    hourly units over the last history day.
+    ``profile`` is the product's mean at that hour of day over ``days`` days
+    of history (missing hours count as zero), ``flat`` its mean hourly units
+    over the whole history and ``recent`` its mean hourly units over the last
+    history day.
     """
     hist = units.filter((F.col("hour") >= first) & (F.col("hour") < horizon_start))
-    hod = (F.col("hour") - F.lit(first)) / F.lit(MICROS_PER_HOUR) % 24
-    profile = hist.groupBy("product_id", hod.cast("int").alias("hod")).agg(
-        (F.sum("units") / F.lit(days)).alias("seasonal"))
-    last_day = hist.filter(F.col("hour") >= F.lit(horizon_start - 24 * MICROS_PER_HOUR)).groupBy("product_id").agg(
-        (F.sum("units") / F.lit(24.0)).alias("recent"))
+    hod = ((F.col("hour") - F.lit(first)) / F.lit(MICROS_PER_HOUR) % 24).cast("int")
+    profile = hist.groupBy("product_id", hod.alias("hod")).agg((F.sum("units") / F.lit(days)).alias("profile"))
+    last_day = F.col("hour") >= F.lit(horizon_start - 24 * MICROS_PER_HOUR)
+    levels = hist.groupBy("product_id").agg(
+        (F.sum("units") / F.lit(24.0 * days)).alias("flat"),
+        (F.sum(F.when(last_day, F.col("units")).otherwise(0)) / F.lit(24.0)).alias("recent"),
+    )
     hours = products.select(F.col("id").alias("product_id"), F.explode(F.sequence(F.lit(0), F.lit(23))).alias("hod"))
-    g = hours.join(profile, ["product_id", "hod"], "left").join(last_day, "product_id", "left")
-    w = float(recent_weight)
-    forecast = (1 - w) * F.coalesce(F.col("seasonal"), F.lit(0.0)) + w * F.coalesce(F.col("recent"), F.lit(0.0))
+    g = hours.join(profile, ["product_id", "hod"], "left").join(levels, "product_id", "left")
     return g.select(
         "product_id",
         F.timestamp_micros(F.lit(horizon_start) + F.col("hod") * F.lit(MICROS_PER_HOUR)).alias("hour"),
-        forecast.alias("forecast_units"),
+        *[F.coalesce(F.col(c), F.lit(0.0)).alias(c) for c in ("profile", "flat", "recent")],
     )
 
 
+def _blend(weights) -> F.Column:
+    wp, wf, wr = weights
+    return F.lit(wp) * F.col("profile") + F.lit(wf) * F.col("flat") + F.lit(wr) * F.col("recent")
+
+
+def choose_candidate(units: DataFrame, products: DataFrame, first: int, days: int, horizon_start: int) -> str:
+    """The candidate with the least squared error on the last history day, fitted on the days before it."""
+    day = 24 * MICROS_PER_HOUR
+    if days < 2:
+        return "flat"
+    comps = forecast_components(units, products, first, days - 1, horizon_start - day)
+    actual = units.filter((F.col("hour") >= horizon_start - day) & (F.col("hour") < horizon_start)).select(
+        "product_id", F.timestamp_micros("hour").alias("hour"), "units")
+    j = comps.join(actual, ["product_id", "hour"], "left").fillna(0, ["units"])
+    errs = j.agg(*[F.avg((_blend(w) - F.col("units")) ** 2).alias(n) for n, w in CANDIDATES.items()]).first()
+    return min(CANDIDATES, key=lambda n: (errs[n], n))
+
+
+def seasonal_forecast(units: DataFrame, products: DataFrame, first: int, days: int, horizon_start: int,
+                      method: str | None = None) -> DataFrame:
+    """Forecast 24 hours from ``horizon_start`` for every product with the chosen candidate blend."""
+    method = method or choose_candidate(units, products, first, days, horizon_start)
+    comps = forecast_components(units, products, first, days, horizon_start)
+    return comps.select("product_id", "hour", _blend(CANDIDATES[method]).alias("forecast_units"),
+                        F.lit(method).alias("method"))
+
+
 def demand_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every product's forecast hourly units for the day after the orders log ends."""
     log = load(spark, tables_dir, "order_log")
@@ -192,7 +254,7 @@ def demand_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     units = hourly_units(log).checkpoint()
     span = units.agg(F.min("hour").alias("first"), F.max("hour").alias("last")).first()
     if span["first"] is None:
-        return seasonal_forecast(units, products, 0, 1, 0).filter(F.lit(False))
+        return seasonal_forecast(units, products, 0, 1, 0, method="flat").filter(F.lit(False))
     first, last = int(span["first"]), int(span["last"])
     horizon = last + MICROS_PER_HOUR
     days = max(1, -(-(horizon - first) // (24 * MICROS_PER_HOUR)))
