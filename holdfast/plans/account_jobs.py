@@ -193,3 +193,28 @@ SELECT c.id, CAST(c.available + coalesce(s.amount, 0) AS BIGINT) AS available,
        coalesce(s.n, 0) AS released_records, CAST(coalesce(s.amount, 0) AS BIGINT) AS released_amount
 FROM customer_accounts c LEFT JOIN s ON s.id = c.id
 """
+
+LOOKUP_PRODUCT_SQL = """
+WITH o AS (SELECT DISTINCT * FROM order_log WHERE "value" IS NOT NULL AND "value".status = 'NEW')
+SELECT o.seq, o.key, "value".product_id AS product_id, "value".product_count AS product_count,
+       p.name, p.available, p.reserved
+FROM o JOIN product_accounts p ON p.id = "value".product_id
+"""
+
+COMMIT_STOCK_SQL = """
+WITH r AS (SELECT DISTINCT * FROM order_log WHERE "value" IS NOT NULL AND "value".status = 'CONFIRMED'),
+s AS (SELECT "value".product_id AS id, count(*) AS n, sum("value".product_count) AS amount FROM r GROUP BY 1)
+SELECT p.id, p.available, CAST(p.reserved - coalesce(s.amount, 0) AS BIGINT) AS reserved,
+       coalesce(s.n, 0) AS confirmed_records, CAST(coalesce(s.amount, 0) AS BIGINT) AS confirmed_amount
+FROM product_accounts p LEFT JOIN s ON s.id = p.id
+"""
+
+RELEASE_STOCK_SQL = """
+WITH r AS (SELECT DISTINCT * FROM order_log
+           WHERE "value" IS NOT NULL AND "value".status = 'ROLLBACK' AND lower("value".source) <> 'stock'),
+s AS (SELECT "value".product_id AS id, count(*) AS n, sum("value".product_count) AS amount FROM r GROUP BY 1)
+SELECT p.id, CAST(p.available + coalesce(s.amount, 0) AS BIGINT) AS available,
+       CAST(p.reserved - coalesce(s.amount, 0) AS BIGINT) AS reserved,
+       coalesce(s.n, 0) AS released_records, CAST(coalesce(s.amount, 0) AS BIGINT) AS released_amount
+FROM product_accounts p LEFT JOIN s ON s.id = p.id
+"""

@@ -32,6 +32,9 @@ CASES = {
     "unknown_accounts": (A.unknown_accounts, A.UNKNOWN_ACCOUNTS_SQL),
     "commit_payment": (A.commit_payment, A.COMMIT_PAYMENT_SQL),
     "release_payment": (A.release_payment, A.RELEASE_PAYMENT_SQL),
+    "lookup_product": (A.lookup_product, A.LOOKUP_PRODUCT_SQL),
+    "commit_stock": (A.commit_stock, A.COMMIT_STOCK_SQL),
+    "release_stock": (A.release_stock, A.RELEASE_STOCK_SQL),
     "route_orders": (log_jobs.route_orders, log_jobs.ROUTE_ORDERS_SQL),
     "validate_order_log": (log_jobs.validate_order_log, log_jobs.VALIDATE_ORDER_LOG_SQL),
     "order_history": (O.order_history, O.ORDER_HISTORY_SQL),
