@@ -155,6 +155,10 @@ def find_secrets(docs: DataFrame, table: list[float], threshold: float = 0.5, id
         told(F.array_sort(F.concat("known", "random"))).alias("spans"), F.size("random").cast("long").alias("n_random"))
 
 
+def _masked_by(keep, mask: str):
+    return lambda match: F.when(keep(match), mask).otherwise(match)
+
+
 def mask_secrets(docs: DataFrame, table: list[float], threshold: float = 0.5, text_col: str = "text",
                  mask: str = "[secret]") -> DataFrame:
     """Replace every secret in ``text_col`` by ``mask``; other columns, null texts and all rows stay."""
@@ -164,7 +168,7 @@ def mask_secrets(docs: DataFrame, table: list[float], threshold: float = 0.5, te
     out = docs
     for pattern, keep in kinds.values():
         matches = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-        hidden = F.concat(F.transform(matches, lambda m, keep=keep: F.when(keep(m), mask).otherwise(m)), F.array(F.lit("")))
+        hidden = F.concat(F.transform(matches, _masked_by(keep, mask)), F.array(F.lit("")))
         out = out.withColumn(text_col, F.when(F.size(matches) > 0, F.array_join(
             F.flatten(F.zip_with(F.split(text, pattern, -1), hidden, lambda gap, m: F.array(gap, m))), "")).otherwise(text))
     return out

@@ -24,6 +24,8 @@ from holdfast.llm.scratch import Scratch
 #: Word beginnings that count as features beside whole words.
 STEMS = (4, 5)
 WORD_LISTS = 12
+#: Standard errors that the log odds of a feature must differ by to count as more than chance.
+SUREST_CHANCE = 3.0
 WORD = re.compile(r"[^\W\d_]+")
 
 
@@ -63,20 +65,21 @@ def probable_labels(votes: np.ndarray, start: np.ndarray, rounds: int = 30) -> n
     return chance
 
 
-def fit_linear(x: np.ndarray, y: np.ndarray, penalty: float = 1e-5, steps: int = 800) -> tuple[np.ndarray, float]:
-    """Logistic regression on soft labels by accelerated gradient steps."""
-    y = y.astype(np.float32)
-    weights, bias = np.zeros(x.shape[1], np.float32), math.log((y.mean() + 1e-3) / (1 - y.mean() + 1e-3))
-    ahead, ahead_bias = weights, bias
-    step = np.float32(4 / (float((x.sum(1) + 1).mean()) + 1))
-    for k in range(steps):
-        error = 1 / (1 + np.exp(-np.clip(x @ ahead + np.float32(ahead_bias), -30, 30))) - y
-        new = ahead - step * (error @ x / np.float32(len(y)) + np.float32(penalty) * ahead)
-        new_bias = ahead_bias - step * float(error.mean())
-        push = np.float32(k / (k + 3))
-        ahead, ahead_bias = new + push * (new - weights), new_bias + push * (new_bias - bias)
-        weights, bias = new, new_bias
-    return weights, bias
+def fit_linear(x: np.ndarray, y: np.ndarray, penalty: float = 1e-4, rounds: int = 20) -> tuple[np.ndarray, float]:
+    """Logistic regression on soft labels by Newton's method."""
+    x = np.column_stack([x, np.ones(len(x), np.float32)])
+    weights = np.zeros(x.shape[1])
+    ridge = np.full(x.shape[1], penalty)
+    ridge[-1] = 1e-9
+    for _ in range(rounds):
+        chance = 1 / (1 + np.exp(-np.clip(x @ weights, -30, 30)))
+        slope = (chance - y) @ x / len(y) + ridge * weights
+        bend = (x * (chance * (1 - chance) / len(y)).astype(np.float32)[:, None]).T @ x
+        step = np.linalg.solve(bend + np.diag(ridge), slope)
+        weights -= step * min(1.0, 5 / np.abs(step).max())
+        if np.abs(step).max() < 1e-3:
+            break
+    return weights[:-1], float(weights[-1])
 
 
 @dataclass
@@ -124,7 +127,7 @@ def train(labelled: DataFrame, max_rows: int = 8000, max_features: int = 1000, t
         sample.select("label", F.explode("features").alias("feature")).groupBy("feature")
         .agg(toxic.alias("toxic"), clean.alias("clean"), odds.alias("odds")).filter("toxic + clean >= 3")
         .withColumn("surety", F.col("odds") / F.sqrt(1 / (F.col("toxic") + 0.5) + 1 / (F.col("clean") + 0.5)))
-        .orderBy(F.abs("surety").desc(), "feature").limit(max_features).collect()
+        .filter(F.abs("surety") >= SUREST_CHANCE).orderBy(F.abs("surety").desc(), "feature").limit(max_features).collect()
     )
     names = {r.feature: k for k, r in enumerate(told)}
     lists = [r.feature for r in told if r.odds > 1.5 and r.surety > 3]
