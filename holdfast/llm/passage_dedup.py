@@ -145,6 +145,26 @@ def _groups(order: np.ndarray) -> Iterator[tuple[int, int]]:
     yield from zip(first.tolist(), end.tolist())
 
 
+def squeeze(*arrays: np.ndarray) -> bytes:
+    """Arrays of whole numbers, or bytes, compressed one after the other."""
+    raw = b"".join(a.tobytes() for a in arrays)
+    return len(raw).to_bytes(8, "little") + pa.compress(raw, "zstd", asbytes=True)
+
+
+def expand(cell: bytes) -> bytes:
+    return pa.decompress(cell[8:], int.from_bytes(cell[:8], "little"), "zstd", asbytes=True)
+
+
+def _steps(ids: np.ndarray) -> np.ndarray:
+    """Differences of sorted ids, which compress well; the running sum restores them."""
+    return np.diff(ids, prepend=np.int64(0))
+
+
+def short(keys: np.ndarray) -> np.ndarray:
+    """The half of a key that is exchanged; within a bucket of bounded size it tells keys apart, and a chance match only costs a comparison."""
+    return keys.astype(np.uint32)
+
+
 KEY_SCHEMA = "bucket long, settled boolean, doc binary, key binary"
 
 
@@ -168,14 +188,14 @@ def _offer_keys(length: int, buckets: int):
         # A shared key is offered for NOBODY: other batches need to know of it, but nobody waits for an answer.
         only, owner = key[first], np.where(shared, NOBODY, doc[first])
         bucket = _bucket(only, buckets)
-        order = np.argsort(bucket, kind="stable")
-        bucket, only, owner = bucket[order], only[order], owner[order]
-        parts = [(int(bucket[a]), False, owner[a:b].tobytes(), only[a:b].tobytes()) for a, b in _groups(bucket)]
+        order = np.lexsort((owner, bucket))
+        bucket, only, owner = bucket[order], short(only[order]), owner[order]
+        parts = [(int(bucket[a]), False, squeeze(_steps(owner[a:b])), only[a:b].tobytes()) for a, b in _groups(bucket)]
         if shared.any():
             known = np.repeat(shared, end - first)
             doc, key = doc[known], key[known]
             order = np.argsort(doc, kind="stable")
-            doc, key = doc[order], key[order]
+            doc, key = doc[order], short(key[order])
             parts += [(int(doc[a]) % buckets, True, doc[a : a + 1].tobytes(), key[a:b].tobytes()) for a, b in _groups(doc)]
         return _key_batch(*zip(*parts))
 
@@ -204,8 +224,8 @@ def _answer_keys(table: pa.Table) -> pa.Table:
     out = [(doc_cells[i], key_cells[i]) for i in np.flatnonzero(settled)]
     asked = np.flatnonzero(~settled)
     if len(asked):
-        doc = np.frombuffer(b"".join(doc_cells[i] for i in asked), np.int64)
-        key = np.frombuffer(b"".join(key_cells[i] for i in asked), np.uint64)
+        doc = np.concatenate([np.cumsum(np.frombuffer(expand(doc_cells[i]), np.int64)) for i in asked])
+        key = np.frombuffer(b"".join(key_cells[i] for i in asked), np.uint32)
         order = np.argsort(key, kind="stable")
         doc, key = doc[order], key[order]
         first, end = runs(key)
@@ -232,12 +252,12 @@ def _offer_stretches(length: int, buckets: int):
         if first:
             data = [*first, *(stretch for stretch, _ in again)]
             doc, start, bucket = np.array([*first.values(), *(x for _, x in again)], np.int64).T
-            order = np.argsort(bucket, kind="stable")
+            order = np.lexsort((start, doc, bucket))
             size = np.array(list(map(len, data)), np.int64)
             for a, b in _groups(bucket[order]):
                 own = order[a:b]
-                parts.append((int(bucket[own[0]]), False, doc[own].tobytes(), start[own].tobytes(), size[own].tobytes(),
-                              b"".join(data[i] for i in own)))
+                text = np.frombuffer(b"".join(data[i] for i in own), np.uint8)
+                parts.append((int(bucket[own[0]]), False, squeeze(_steps(doc[own])), squeeze(start[own]), squeeze(size[own]), squeeze(text)))
         if settled:
             found = np.array(settled, np.int64)
             found = found[np.lexsort((found[:, 1], found[:, 0]))]
@@ -254,7 +274,7 @@ def _offer_stretches(length: int, buckets: int):
             ids = batch.column(0).to_pylist()
             part = batch.take(pa.array(asked, pa.int64()))
             for row, text, key, start, end in _packed_runs(part, length):
-                shared = np.isin(key, np.frombuffer(b"".join(answers[asked[row]]), np.uint64))
+                shared = np.isin(short(key), np.frombuffer(b"".join(answers[asked[row]]), np.uint32))
                 doc = ids[asked[row]]
                 whole = text.tobytes()
                 where = _bucket(key[shared], buckets).tolist()
@@ -333,8 +353,9 @@ def _match_stretches(length: int):
         out = [tuple(c[i] for c in cells[:3]) for i in np.flatnonzero(settled)]
         asked = np.flatnonzero(~settled)
         if len(asked):
-            doc, start, size = (np.frombuffer(b"".join(c[i] for i in asked), np.int64) for c in cells[:3])
-            data = np.frombuffer(b"".join(cells[3][i] for i in asked), np.uint8)
+            doc = np.concatenate([np.cumsum(np.frombuffer(expand(cells[0][i]), np.int64)) for i in asked])
+            start, size = (np.frombuffer(b"".join(expand(c[i]) for i in asked), np.int64) for c in cells[1:3])
+            data = np.frombuffer(b"".join(expand(cells[3][i]) for i in asked), np.uint8)
             begin = np.cumsum(size) - size
             windows = size - length + 1
             at = np.repeat(begin - np.cumsum(windows) + windows, windows) + np.arange(windows.sum())
@@ -388,11 +409,10 @@ def remove_repeats(docs: DataFrame, length: int = 50, id_col: str = "doc_id", te
     source = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("binary").alias("text"))
     total = source.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = total // BUCKET_BYTES + 1
-    # The three steps read the same exchange of the texts.
-    dealt = source.repartition("doc_id")
-    named = dealt.filter("doc_id is not null")
+    # All three steps read this one exchange of the texts; rows without an id take no part in it.
+    dealt = source.filter("doc_id is not null").repartition("doc_id")
     keys = (
-        named.mapInArrow(_offer_keys(length, buckets), KEY_SCHEMA)
+        dealt.mapInArrow(_offer_keys(length, buckets), KEY_SCHEMA)
         .groupBy("bucket").applyInArrow(_answer_keys, "doc_id long, keys binary")
         .groupBy("doc_id").agg(F.collect_list("keys").alias("keys"))
     )
@@ -422,5 +442,6 @@ def remove_repeats(docs: DataFrame, length: int = 50, id_col: str = "doc_id", te
                     names.append("kept")
                 yield pa.RecordBatch.from_arrays([part.column(0), *columns], names)
 
-    return dealt.join(matched, "doc_id", "left").mapInArrow(
+    unnamed = source.filter("doc_id is null").select("*", F.lit(None).cast("array<binary>"), F.lit(None).cast("array<binary>"))
+    return dealt.join(matched, "doc_id", "left").union(unnamed).mapInArrow(
         finish, f"`{id_col}` long, n_bytes long, n_removed long, n_spans long, kept_sha256 string" + ", kept binary" * with_text)
