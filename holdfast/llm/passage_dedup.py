@@ -406,7 +406,10 @@ def remove_repeats(docs: DataFrame, length: int = 50, id_col: str = "doc_id", te
     come out alike; an id with several texts loses from each of them what it
     loses from any.  Rows with a null id are kept whole and shorten nobody.
     """
-    source = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("binary").alias("text"))
+    # A column that already has the right name and type stays as it is: with an alias, the exchanges below would not be seen as one.
+    named = id_col == "doc_id" and dict(docs.dtypes)["doc_id"] == "bigint"
+    ids = F.col("doc_id") if named else F.col(id_col).cast("long").alias("doc_id")
+    source = docs.select(ids, F.col(text_col).cast("binary").alias("text"))
     total = source.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = total // BUCKET_BYTES + 1
     # All three steps read this one exchange of the texts; rows without an id take no part in it.
