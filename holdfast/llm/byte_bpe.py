@@ -104,16 +104,17 @@ def merge_bytes(piece: bytes, rank) -> list[int]:
 class _Pieces(dict):
     """Pre-token to its ids as little-endian bytes, filled on first use."""
 
-    LIMIT = 200_000
+    LIMIT = 500_000
 
-    def __init__(self, table: PerfectHash):
+    def __init__(self, table: PerfectHash, ranks: dict[bytes, int]):
         super().__init__()
         self.table = table
+        self.rank = ranks.get
 
     def __missing__(self, piece: str) -> bytes:
         raw = piece.encode("utf-8")
         whole = self.table.get(raw)
-        ids = [whole] if whole is not None else merge_bytes(raw, self.table.get)
+        ids = [whole] if whole is not None else merge_bytes(raw, self.rank)
         found = np.asarray(ids, "<u4").tobytes()
         if len(self) < self.LIMIT and len(piece) < 64:
             self[piece] = found
@@ -125,6 +126,7 @@ class Codec:
 
     def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN):
         self.table = PerfectHash(ranks)
+        self.ranks = ranks
         self.tokens = {rank: token for token, rank in ranks.items()}
         self.pattern = pattern
         self._pieces: _Pieces | None = None
@@ -135,7 +137,7 @@ class Codec:
 
     def encode(self, text: str) -> np.ndarray:
         if self._pieces is None:
-            self._pieces, self._split = _Pieces(self.table), regex.compile(self.pattern)
+            self._pieces, self._split = _Pieces(self.table, self.ranks), regex.compile(self.pattern)
         return np.frombuffer(b"".join(map(self._pieces.__getitem__, self._split.findall(text))), "<u4")
 
     def decode(self, ids: Iterable[int]) -> bytes:
