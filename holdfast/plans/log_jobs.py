@@ -11,6 +11,7 @@ from holdfast.operators import state
 from holdfast.operators.records import one_per_seq
 from holdfast.schemas import KNOWN_STATUSES, LOG_SCHEMA, ORDER_FIELDS
 from holdfast.session import new_version_dir
+from holdfast.plans.appends import appended
 from holdfast.sources.store import append_batch, read_batches, write_version
 from holdfast.sources.tables import load
 
@@ -71,16 +72,21 @@ def validate_order_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def latest_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each order's latest row, written as a snapshot and read back."""
-    snap = state.latest_orders(load(spark, tables_dir, "order_log"))
+def _orders_log(spark: SparkSession, tables_dir: str, with_appended: bool) -> DataFrame:
+    log = load(spark, tables_dir, "order_log")
+    return log.unionByName(appended(spark, tables_dir)) if with_appended else log
+
+
+def latest_orders(spark: SparkSession, tables_dir: str, with_appended: bool = False) -> DataFrame:
+    """Each order's latest row, written as a snapshot and read back; on request with what jobs have appended."""
+    snap = state.latest_orders(_orders_log(spark, tables_dir, with_appended))
     path = write_version(snap, "latest_orders")
     return spark.read.parquet(path)
 
 
-def list_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+def list_orders(spark: SparkSession, tables_dir: str, with_appended: bool = False) -> DataFrame:
     """Every stored order value of the current state, without its key."""
-    return state.list_orders(state.latest_orders(load(spark, tables_dir, "order_log")))
+    return state.list_orders(state.latest_orders(_orders_log(spark, tables_dir, with_appended)))
 
 
 def compact_log(spark: SparkSession, tables_dir: str) -> DataFrame:

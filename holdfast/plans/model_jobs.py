@@ -10,7 +10,7 @@ hour its offset, and the window inside an hour only orders that hour's rows.
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.feature import StandardScaler, VectorAssembler
@@ -21,6 +21,7 @@ from holdfast.functions.time import MICROS_PER_HOUR
 from holdfast.operators.records import new_orders, one_per_seq
 from holdfast.operators.state import last_per_key
 from holdfast.schemas import CONFIRMED, OUTCOME_STATUSES
+from holdfast.session import new_version_dir
 from holdfast.sources.tables import load
 
 FEATURES = [
@@ -155,7 +156,10 @@ def outcome_model(spark: SparkSession, tables_dir: str, holdout: float = 0.2) ->
         StandardScaler(inputCol="raw", outputCol="features"),
         LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01),
     ])
-    model = pipeline.fit(train)
+    # Scoring uses the stored model: a freshly fitted one holds on to its session, which tasks cannot take along.
+    path = new_version_dir(spark, "outcome_model")
+    pipeline.fit(train).write().save(path)
+    model = PipelineModel.load(path)
     scored = model.transform(test)
     auc = binned_auc(scored)
     stats = scored.agg(
@@ -228,9 +232,7 @@ def _blend(weights) -> F.Column:
 def choose_candidate(units: DataFrame, products: DataFrame, first: int, days: int, horizon_start: int) -> str:
     """The candidate with the least squared error on the last history day, fitted on the days before it."""
     day = 24 * MICROS_PER_HOUR
-    if days < 2:
-        return "flat"
-    comps = forecast_components(units, products, first, days - 1, horizon_start - day)
+    comps = forecast_components(units, products, first, max(days - 1, 1), horizon_start - day)
     actual = units.filter((F.col("hour") >= horizon_start - day) & (F.col("hour") < horizon_start)).select(
         "product_id", F.timestamp_micros("hour").alias("hour"), "units")
     j = comps.join(actual, ["product_id", "hour"], "left").fillna(0, ["units"])

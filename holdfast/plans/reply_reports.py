@@ -8,10 +8,9 @@ from pyspark.sql import functions as F
 from holdfast.functions.time import seconds_between
 from holdfast.operators.records import flatten, one_per_seq, replies, status_is
 from holdfast.operators.replies import decide, nearest_gap, pair_replies
-from holdfast.operators.positions import number_rows
-from holdfast.schemas import ACCEPT, BUSINESS_FIELDS, LOG_SCHEMA, NEW, ORDER_FIELDS, OUTCOME_STATUSES, REJECT
-from holdfast.session import storage_root
-from holdfast.sources.store import append_batch, write_version
+from holdfast.plans.appends import append_orders
+from holdfast.schemas import ACCEPT, BUSINESS_FIELDS, NEW, OUTCOME_STATUSES, REJECT
+from holdfast.sources.store import write_version
 from holdfast.sources.tables import load
 
 
@@ -35,12 +34,12 @@ def _outcome_rows(decided: DataFrame) -> DataFrame:
 
 
 def confirm_orders(spark: SparkSession, tables_dir: str, window_seconds: int = 10,
-                   publish: bool = True) -> DataFrame:
+                   publish: bool = True, batch_id: str | None = None) -> DataFrame:
     """Pair replies within the window, decide outcomes, append them to the orders log.
 
-    Pairs with a null reply status are set aside.  Outcome records are
-    appended to an outcomes log folder, positioned after the orders log's
-    last seq, and counted by outcome.
+    Pairs with a null reply status are set aside.  Outcome records take the
+    positions after the last one in use, and are counted by outcome.  A retry
+    passes the same ``batch_id``.
     """
     pairs = pair_replies(_replies(spark, tables_dir, "payment_replies"), _replies(spark, tables_dir, "stock_replies"),
                          window_seconds)
@@ -48,21 +47,12 @@ def confirm_orders(spark: SparkSession, tables_dir: str, window_seconds: int = 1
     decided = decide(pairs)
     outcomes = _outcome_rows(decided.filter(valid))
     if publish:
-        root = storage_root(spark)
         decided = decided.checkpoint()
         outcomes = _outcome_rows(decided.filter(valid))
         write_version(decided.filter(~valid).select("payment_seq", "stock_seq", "key",
                                                     "payment_status", "stock_status"), "confirm_orders/set_aside")
-        last_seq = load(spark, tables_dir, "order_log").select(F.max("seq")).first()[0] or 0
-        numbered = number_rows(
-            outcomes.withColumn("_t", F.unix_micros("ts")), ["_t", "payment_seq", "stock_seq"], start=last_seq + 1,
-            out_col="log_seq",
-        )
-        records = numbered.select(
-            "key", "ts", F.col("log_seq").alias("seq"),
-            F.struct(*[F.col(f) for f in ORDER_FIELDS]).cast(LOG_SCHEMA["value"].dataType).alias("value"),
-        )
-        append_batch(records, f"{root}/orders_log/outcomes", f"confirm-{last_seq}")
+        placed = outcomes.withColumn("_t", F.unix_micros("ts"))
+        append_orders(spark, tables_dir, placed, ["_t", "payment_seq", "stock_seq"], batch_id)
         counts = outcomes.groupBy("status", "source").agg(F.count(F.lit(1)).alias("outcomes"))
         write_version(counts, "confirm_orders/counts")
     return outcomes

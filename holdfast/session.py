@@ -9,6 +9,7 @@ earlier versions are never touched.
 
 from __future__ import annotations
 
+import re
 import tempfile
 import time
 import uuid
@@ -57,7 +58,7 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
     if conf:
         sc.setCheckpointDir(conf)
         return sc.getCheckpointDir()
-    if sc.master.startswith("local"):
+    if re.match(r"local(\[|$)", sc.master):
         sc.setCheckpointDir(tempfile.mkdtemp(prefix="holdfast-ckpt-"))
         return sc.getCheckpointDir()
     return None

@@ -28,7 +28,8 @@ from holdfast.operators.replies import decide, pair_replies
 from holdfast.operators.saga import final_state, run_saga
 from holdfast.operators.services import PAYLOAD, PAYMENT, REPLY_COLUMNS, STOCK, Side, listener_events, replies_of, \
     unknown_of
-from holdfast.plans.intake_jobs import as_log_records, number_submissions
+from holdfast.plans.appends import as_log_records
+from holdfast.plans.intake_jobs import number_submissions
 from holdfast.schemas import ACCOUNT_SCHEMA, BUSINESS_FIELDS, NEW, ORDER_FIELDS, OUTCOME_STATUSES, TABLE_SCHEMAS
 from holdfast.session import checkpoint_dir, new_version_dir
 from holdfast.sources.store import _fs, read_batches
