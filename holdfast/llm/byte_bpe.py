@@ -9,8 +9,9 @@ from __future__ import annotations
 
 import base64
 import hashlib
-import heapq
-from collections.abc import Iterable, Iterator
+import struct
+from collections.abc import Iterator
+from heapq import heapify, heappop, heappush
 
 import numpy as np
 import pyarrow as pa
@@ -38,7 +39,7 @@ class PerfectHash:
 
     def __init__(self, ranks: dict[bytes, int]):
         n = len(ranks)
-        buckets: list[list[bytes]] = [[] for _ in range(n // 4 + 1)]
+        buckets: list[list[bytes]] = [[] for _ in range(n // 2 + 1)]
         for key in ranks:
             buckets[xxhash.xxh64_intdigest(key) % len(buckets)].append(key)
         self.seeds = [0] * len(buckets)
@@ -82,18 +83,18 @@ def merge_bytes(piece: bytes, rank) -> list[int]:
     end = list(range(1, n + 1))
     before = list(range(-1, n))
     heap = [(r, i, i + 2) for i in range(n - 1) if (r := rank(piece[i : i + 2])) is not None]
-    heapq.heapify(heap)
+    heapify(heap)
     while heap:
-        _, start, stop = heapq.heappop(heap)
+        _, start, stop = heappop(heap)
         middle = end[start]
         if middle == 0 or middle >= n or end[middle] != stop:
             continue
         end[start], end[middle], before[stop] = stop, 0, start
         if stop < n and (r := rank(piece[start : end[stop]])) is not None:
-            heapq.heappush(heap, (r, start, end[stop]))
+            heappush(heap, (r, start, end[stop]))
         left = before[start]
         if left >= 0 and (r := rank(piece[left:stop])) is not None:
-            heapq.heappush(heap, (r, left, stop))
+            heappush(heap, (r, left, stop))
     ids, start = [], 0
     while start < n:
         ids.append(rank(piece[start : end[start]]))
@@ -115,7 +116,7 @@ class _Pieces(dict):
         raw = piece.encode("utf-8")
         whole = self.table.get(raw)
         ids = [whole] if whole is not None else merge_bytes(raw, self.rank)
-        found = np.asarray(ids, "<u4").tobytes()
+        found = struct.pack(f"<{len(ids)}I", *ids)
         if len(self) < self.LIMIT and len(piece) < 64:
             self[piece] = found
         return found
@@ -127,7 +128,8 @@ class Codec:
     def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN):
         self.table = PerfectHash(ranks)
         self.ranks = ranks
-        self.tokens = {rank: token for token, rank in ranks.items()}
+        self.tokens = np.full(max(ranks.values(), default=-1) + 1, None, object)
+        self.tokens[list(ranks.values())] = list(ranks)
         self.pattern = pattern
         self._pieces: _Pieces | None = None
         self._split = None
@@ -140,8 +142,8 @@ class Codec:
             self._pieces, self._split = _Pieces(self.table, self.ranks), regex.compile(self.pattern)
         return np.frombuffer(b"".join(map(self._pieces.__getitem__, self._split.findall(text))), "<u4")
 
-    def decode(self, ids: Iterable[int]) -> bytes:
-        return b"".join(map(self.tokens.__getitem__, ids))
+    def decode(self, ids: np.ndarray) -> bytes:
+        return b"".join(self.tokens[ids].tolist())
 
 
 def encode_table(docs: DataFrame, codec: Codec, id_col: str = "doc_id", text_col: str = "text",
@@ -167,7 +169,7 @@ def encode_table(docs: DataFrame, codec: Codec, id_col: str = "doc_id", text_col
                     ids = codec.encode(text or "")
                     counts.append(len(ids))
                     ids_sha.append(hashlib.sha256(ids.tobytes()).hexdigest())
-                    text_sha.append(hashlib.sha256(codec.decode(ids.tolist())).hexdigest())
+                    text_sha.append(hashlib.sha256(codec.decode(ids)).hexdigest())
                     lists.append(ids.astype(np.int32))
                 columns = {id_col: part.column(0), "n_tokens": pa.array(counts, pa.int64()),
                            "ids_sha256": pa.array(ids_sha, pa.string()), "decoded_sha256": pa.array(text_sha, pa.string())}
