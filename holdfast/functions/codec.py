@@ -39,6 +39,10 @@ def bytes_to_key(raw: Column) -> Column:
     return F.conv(F.hex(raw), 16, -10).cast("long")
 
 
+def is_integer_text(text: Column) -> Column:
+    return text.rlike(_INTEGER_TEXT)
+
+
 def number_from_text(text: Column, target: str) -> Column:
     """Raw JSON text of a numeric field to ``target`` ('long' or 'int').
 

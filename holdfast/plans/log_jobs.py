@@ -46,20 +46,20 @@ def route_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     return log.select("seq", "key", v["status"].alias("status"), route(v, v["status"], v["source"]).alias("route"))
 
 
-def observe_orders(spark: SparkSession, tables_dir: str):
-    """Counts of records per exact status; the records pass on unchanged.
+def observe_orders(spark: SparkSession, tables_dir: str, observation: Observation | None = None) -> DataFrame:
+    """Counts of records per exact status; the records themselves pass on unchanged.
 
-    Returns the counts.  Known statuses, nulls and the rest are also
-    published as job metrics on the pass-through records (``observed``).
+    The records are written to ``observe_orders/records``.  That write also
+    fills ``observation`` with the job's metrics: all records, those without
+    a status, and those of each known status.
     """
-    log = one_per_seq(load(spark, tables_dir, "order_log")).filter(F.col("value").isNotNull())
-    status = F.col("value.status")
-    obs = Observation("orders_by_status")
-    metrics = [F.count(F.lit(1)).alias("records"), F.count(F.when(status.isNull(), 1)).alias("null_status")]
+    log = one_per_seq(load(spark, tables_dir, "order_log"))
+    status, given = F.col("value.status"), F.col("value").isNotNull()
+    metrics = [F.count(F.when(given, 1)).alias("records"), F.count(F.when(given & status.isNull(), 1)).alias("null_status")]
     metrics += [F.count(F.when(status == s, 1)).alias(s) for s in KNOWN_STATUSES]
-    observed = log.observe(obs, *metrics)
-    counts = observed.groupBy(status.alias("status")).agg(F.count(F.lit(1)).alias("records"))
-    return counts
+    path = write_version(log.observe(observation or Observation("orders_by_status"), *metrics), "observe_orders/records")
+    passed = spark.read.schema(LOG_SCHEMA).parquet(path)
+    return passed.filter(given).groupBy(status.alias("status")).agg(F.count(F.lit(1)).alias("records"))
 
 
 def validate_order_log(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from holdfast.functions.status import outcome_source, outcome_status
 from holdfast.functions.time import seconds_between
 from holdfast.operators.records import flatten, one_per_seq, replies, status_is
 from holdfast.operators.replies import decide, nearest_gap, pair_replies
@@ -59,7 +60,10 @@ def confirm_orders(spark: SparkSession, tables_dir: str, window_seconds: int = 1
 
 
 def decide_outcome(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Outcome from each key's latest payment and latest stock reply, ignoring time."""
+    """Outcome from each key's latest payment and latest stock reply, ignoring time.
+
+    Keys where either reply has no status are written to ``decide_outcome/set_aside``.
+    """
     def latest(name):
         r = load(spark, tables_dir, name).filter(F.col("key").isNotNull() & F.col("value").isNotNull())
         return r.groupBy("key").agg(F.max(F.struct("seq", "value")).alias("r")).select(
@@ -69,9 +73,10 @@ def decide_outcome(spark: SparkSession, tables_dir: str) -> DataFrame:
     p = latest("payment_replies").withColumnRenamed("v", "p")
     s = latest("stock_replies").withColumnRenamed("v", "s")
     j = p.join(s, "key")
-    ok = j.filter(F.col("p.status").isNotNull() & F.col("s.status").isNotNull())
-    from holdfast.functions.status import outcome_source, outcome_status
-
+    known = F.col("p.status").isNotNull() & F.col("s.status").isNotNull()
+    write_version(j.filter(~known).select("key", F.col("p.status").alias("payment_status"),
+                                          F.col("s.status").alias("stock_status")), "decide_outcome/set_aside")
+    ok = j.filter(known)
     ps, ss = F.col("p.status"), F.col("s.status")
     return ok.select(
         "key",

@@ -1,17 +1,16 @@
 """Decode broker records into typed orders and encode orders as records.
 
-Decoding parses each value once with ``from_json`` into text fields, so the
-raw text of every field is available for coercion: digit strings read as
-numbers, fractions truncate toward zero, and anything else of the wrong type
-sets the record aside.  Records are never dropped silently: every record is
-either a decoded row or a set-aside row with its raw bytes and a reason.
+Decoding parses each value once, strictly, into a variant, which keeps the
+type each field was written with: digit strings read as numbers, fractions
+truncate toward zero, and anything else of the wrong type sets the record
+aside.  Records are never dropped silently: every record is either a decoded
+row or a set-aside row with its raw bytes and a reason.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from holdfast.functions.codec import (
     DEFAULT_TYPE_NAME,
@@ -21,37 +20,56 @@ from holdfast.functions.codec import (
     TYPE_HEADER,
     bytes_to_key,
     key_to_bytes,
+    is_integer_text,
     number_from_text,
     order_json,
 )
 
-_RAW_SCHEMA = T.StructType(
-    [T.StructField(j, T.StringType()) for _, j in JSON_FIELDS] + [T.StructField("_corrupt", T.StringType())]
-)
 DECODED_COLUMNS = ["topic", "partition", "offset", "key", "is_delete", "id", "customer_id", "product_id",
                    "product_count", "price", "status", "source"]
 
 
+def _elements(text: Column) -> Column:
+    """The JSON values in a text, as variants: one for a proper value; null for anything malformed.
+
+    The parser stops after the first value it completes, so the text is
+    wrapped in an array.  A text that closes the array itself is told by a
+    second wrapping, which it cannot close too.
+    """
+    elements = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))).try_cast("array<variant>")
+    whole = ~text.contains("]") | F.try_parse_json(F.concat(F.lit('{"value":'), text, F.lit("}"))).isNotNull()
+    return F.when(F.is_valid_utf8(text) & whole, elements)
+
+
+def _raw_fields(elements: Column) -> Column:
+    """What the value is, and each order field's text and the type it was written with."""
+    value = F.when(F.size(elements) == 1, F.get(elements, F.lit(0)))
+    fields = []
+    for col, name in JSON_FIELDS:
+        fields.append(F.try_variant_get(value, f"$.{name}", "string").alias(col))
+        fields.append(F.coalesce(F.schema_of_variant(F.try_variant_get(value, f"$.{name}", "variant")), F.lit("VOID")).alias(f"{col}_kind"))
+    return F.struct(F.coalesce(F.schema_of_variant(value), F.lit("")).alias("kind"), *fields)
+
+
 def _judge(records: DataFrame) -> DataFrame:
-    text = F.trim(F.col("value").cast("string"))
-    parsed = F.from_json(text, _RAW_SCHEMA, {"columnNameOfCorruptRecord": "_corrupt", "mode": "PERMISSIVE"})
+    # Exploding an array of one row keeps the optimizer from repeating the parse in every expression below.
+    parsed = F.explode_outer(F.transform(F.array(_elements(F.col("value").cast("string"))), _raw_fields))
     df = records.select(
         "topic", "partition", "offset", F.col("key").alias("raw_key"), F.col("value").alias("raw_value"),
-        F.when(F.col("key").isNull() | (F.length("key") == 8), F.lit(True)).otherwise(F.lit(False)).alias("key_ok"),
-        (F.col("value").isNull() | (text == "null")).alias("is_delete"),
-        parsed.alias("j"),
-    )
+        (F.col("key").isNull() | (F.length("key") == 8)).alias("key_ok"), parsed.alias("j"),
+    ).withColumn("is_delete", F.col("raw_value").isNull() | (F.col("j.kind") == "VOID"))
     typed = []
     bad = []
-    for col, name in JSON_FIELDS:
-        raw = F.col("j")[name]
+    for col, _ in JSON_FIELDS:
+        v, kind = F.col("j")[col], F.col("j")[f"{col}_kind"]
         if col in LONG_FIELDS or col in INT_FIELDS:
-            v = number_from_text(raw, "long" if col in LONG_FIELDS else "int")
-            bad.append(raw.isNotNull() & v.isNull())
+            is_number = kind.rlike("^(BIGINT|DECIMAL|DOUBLE)") | ((kind == "STRING") & is_integer_text(v))
+            v = number_from_text(v, "long" if col in LONG_FIELDS else "int")
+            bad.append((kind != "VOID") & ~(is_number & v.isNotNull()))
             if col in INT_FIELDS:
                 v = F.coalesce(v, F.lit(0))
         else:
-            v = raw
+            bad.append(~kind.isin("STRING", "VOID"))
         typed.append(F.when(~F.col("is_delete"), v).alias(col))
     any_bad = F.lit(False)
     for b in bad:
@@ -59,7 +77,7 @@ def _judge(records: DataFrame) -> DataFrame:
     reason = (
         F.when(~F.col("key_ok"), F.lit("bad_key"))
         .when(F.col("is_delete"), F.lit(None))
-        .when(F.col("j").isNull() | F.col("j._corrupt").isNotNull(), F.lit("not_json_object"))
+        .when(~F.col("j.kind").startswith("OBJECT"), F.lit("not_json_object"))
         .when(any_bad, F.lit("bad_field_type"))
     )
     return df.select(

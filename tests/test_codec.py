@@ -44,3 +44,16 @@ def test_bad_records_set_aside(spark):
     (row,) = decoded.collect()
     assert (row["key"], row["id"], row["customer_id"], row["product_id"], row["product_count"], row["price"],
             row["status"]) == (5, 5, 7, 3, 2, 100, "NEW")
+
+
+def test_values_of_the_wrong_form_are_set_aside(spark):
+    # Made-up, deliberately malformed values.
+    bad = [b'{"status":7}', b'{"status":{"a":1}}', b'{"price":"1.5"}', b'{"id":5} trailing', b'{"id":5}{"id":6}', b'{"id":5},{"id":6}',
+           b"{'id':5}", b'{"source":"\xff"}', b'{"id":5}],[', b'{"id":true}', b'{"productCount":3000000000}', b"", b"7", b'"text"']
+    good = [b'\n null ', None, b'{"id":"5","price":-2.9,"status":"a ] b","other":[1]}', b'{"ID":4,"id":null}']
+    raw = spark.createDataFrame([(bytes(8), v, i) for i, v in enumerate(bad + good)], "key binary, value binary, offset bigint").select(
+        F.lit("orders").alias("topic"), F.lit(0).alias("partition"), "offset", "key", "value")
+    decoded, set_aside = decode_records(raw)
+    assert sorted(r["offset"] for r in set_aside.collect()) == list(range(len(bad)))
+    rows = [(r["is_delete"], r["id"], r["price"], r["status"]) for r in decoded.orderBy("offset").collect()]
+    assert rows == [(True, None, None, None), (True, None, None, None), (False, 5, -2, "a ] b"), (False, None, 0, None)]
