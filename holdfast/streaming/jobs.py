@@ -9,10 +9,11 @@ The registered ``stream_*`` jobs run into a fresh folder under the shared
 storage root and return the final result read back from the sinks.
 
 Copies of a record (rows sharing ``seq``) may arrive in different
-micro-batches; they collapse through ``dropDuplicates`` on ``(seq, ts)``
-under an event-time watermark, so the deduplication state is evicted once
-the watermark passes.  Stateful operators keep their state in the
-session's state store (RocksDB), checkpointed with the query.
+micro-batches.  Jobs that change balances or judge records drop them by
+comparing with the positions taken before (:func:`unseen`), so no record is
+ever too late to count.  Reply joins and hourly counts drop them under an
+event-time watermark, which also bounds their state in the session's state
+store (RocksDB), checkpointed with the query.
 """
 
 from __future__ import annotations
@@ -41,6 +42,7 @@ from holdfast.streaming.sinks import (
 
 REPLY_LATENESS = "24 hours"
 LOG_LATENESS = "7 days"
+POSITIONS_SCHEMA = "seq bigint, batch bigint"
 JOIN_COLUMNS = ["payment_seq", "stock_seq", "key", "payment_ts", "stock_ts", "ts", "payment_status", "stock_status"]
 OUTCOME_COLUMNS = ["payment_seq", "stock_seq", "key", "ts", *BUSINESS_FIELDS, "status", "source"]
 
@@ -67,6 +69,22 @@ def one_per_seq_stream(stream: DataFrame, lateness: str) -> DataFrame:
     return stream.withWatermark("ts", lateness).dropDuplicates(["seq", "ts"])
 
 
+def unseen(batch: DataFrame, out_dir: str, batch_id: int) -> DataFrame:
+    """The micro-batch's records once each, without those that earlier batches had.
+
+    The positions of every batch are kept under ``out_dir``.  Only those in
+    this batch's own range are read back, and a replayed batch ignores the
+    positions it stored itself.
+    """
+    spark = batch.sparkSession
+    first, last = batch.agg(F.min("seq"), F.max("seq")).first()
+    taken = read_batches(spark, f"{out_dir}/positions", POSITIONS_SCHEMA).filter(
+        (F.col("batch") < batch_id) & F.col("seq").between(first, last))
+    append_once(batch.select("seq", F.lit(batch_id).cast("long").alias("batch")).distinct(),
+                f"{out_dir}/positions", batch_id)
+    return batch.dropDuplicates(["seq"]).join(taken, "seq", "left_anti")
+
+
 def run_until_done(writer: DataStreamWriter, out_dir: str) -> None:
     """Process all available input with the checkpoint under ``out_dir``, then stop."""
     q = writer.option("checkpointLocation", f"{out_dir}/checkpoint").trigger(availableNow=True).start()
@@ -225,17 +243,19 @@ def stream_latest_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
 def start_validate_order_log(spark: SparkSession, tables_dir: str, out_dir: str,
                              max_files: int | None = None) -> None:
     """Judge each record once; valid ones go to the clean log, others to the quarantine."""
-    log = one_per_seq_stream(read_stream(spark, tables_dir, "order_log", max_files), LOG_LATENESS)
-    judged = log.withColumn("reason", validation_reason(F.col("key"), F.col("value")))
+    log = read_stream(spark, tables_dir, "order_log", max_files)
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
-        append_once(batch.filter(F.col("reason").isNull()).drop("reason"), f"{out_dir}/clean", batch_id)
-        append_once(batch.filter(F.col("reason").isNotNull()).select("seq", "key", "reason"),
+        reason = validation_reason(F.col("key"), F.col("value"))
+        judged = unseen(batch, out_dir, batch_id).withColumn("reason", reason).persist()
+        append_once(judged.filter(F.col("reason").isNull()).select(*batch.columns), f"{out_dir}/clean", batch_id)
+        append_once(judged.filter(F.col("reason").isNotNull()).select("seq", "key", "reason"),
                     f"{out_dir}/quarantine", batch_id)
+        judged.unpersist()
         batch.unpersist()
 
-    run_until_done(judged.writeStream.foreachBatch(each_batch), out_dir)
+    run_until_done(log.writeStream.foreachBatch(each_batch), out_dir)
 
 
 def stream_validate_order_log(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -297,12 +317,12 @@ def start_listener(spark: SparkSession, tables_dir: str, out_dir: str, side: Sid
     log = read_stream(spark, tables_dir, "order_log", max_files).filter(
         F.col("key").isNotNull() & F.col("value").isNotNull()
     )
-    records = flatten(one_per_seq_stream(log, LOG_LATENESS))
     balances_dir = f"{out_dir}/balances"
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        events, set_aside = listener_events(batch, side)
-        events = events.persist()
+        batch = batch.persist()
+        records = unseen(batch, out_dir, batch_id).persist()
+        events, set_aside = listener_events(records, side)
         before = read_version_before(spark, balances_dir, batch_id, ACCOUNT_SCHEMA, opening)
         touched = before.join(events.select(F.col("account").alias("id")).distinct(), "id", "left_semi")
         replayed = L.replay(events, touched, PAYLOAD).persist()
@@ -310,10 +330,10 @@ def start_listener(spark: SparkSession, tables_dir: str, out_dir: str, side: Sid
         append_once(set_aside.unionByName(unknown_of(replayed)), f"{out_dir}/set_aside", batch_id)
         changed = L.balances(replayed, touched).select(*[F.col(f.name).cast(f.dataType) for f in ACCOUNT_SCHEMA])
         upsert_version(changed, balances_dir, batch_id, ["id"], opening)
-        replayed.unpersist()
-        events.unpersist()
+        for used in (replayed, records, batch):
+            used.unpersist()
 
-    run_until_done(records.writeStream.foreachBatch(each_batch), out_dir)
+    run_until_done(flatten(log).writeStream.foreachBatch(each_batch), out_dir)
 
 
 def listener_replies(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -345,21 +365,24 @@ def closing_balances(spark: SparkSession, out_dir: str, opening: DataFrame) -> D
 # --- saga --------------------------------------------------------------------
 
 def start_saga(spark: SparkSession, tables_dir: str, out_dir: str, max_files: int | None = None,
-               compensation: str = "holder") -> None:
+               compensation: str = "holder", log_dir: str | None = None) -> None:
     """The saga per micro-batch: reserve, pair, decide and settle, feeding balances forward.
 
     Each batch of new orders reserves against the balances its predecessor
     left after settlement, so holds released by one batch serve the next.
+    Replies pair within their batch.  The orders log is read from
+    ``log_dir`` when it arrives elsewhere than the account tables.
     """
     customers0 = load(spark, tables_dir, "customer_accounts")
     products0 = load(spark, tables_dir, "product_accounts")
-    log = read_stream(spark, tables_dir, "order_log", max_files).filter(
+    log = read_stream(spark, log_dir or tables_dir, "order_log", max_files).filter(
         F.col("key").isNotNull() & F.col("value").isNotNull() & (F.col("value.status") == NEW)
     )
-    orders = flatten(one_per_seq_stream(log, LOG_LATENESS)).withColumn("epoch", F.lit(0).cast("long"))
+    orders = flatten(log).withColumn("epoch", F.lit(0).cast("long"))
 
-    def each_batch(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
+    def each_batch(arrived: DataFrame, batch_id: int) -> None:
+        arrived = arrived.persist()
+        batch = unseen(arrived, out_dir, batch_id).persist()
         cust_before = read_version_before(spark, f"{out_dir}/customers", batch_id, ACCOUNT_SCHEMA, customers0)
         prod_before = read_version_before(spark, f"{out_dir}/products", batch_id, ACCOUNT_SCHEMA, products0)
         cust = cust_before.join(batch.select(F.col("customer_id").alias("id")).distinct(), "id", "left_semi")
@@ -371,14 +394,26 @@ def start_saga(spark: SparkSession, tables_dir: str, out_dir: str, max_files: in
             changed = closing.select(*[F.col(f.name).cast(f.dataType) for f in ACCOUNT_SCHEMA])
             upsert_version(changed, f"{out_dir}/{name}", batch_id, ["id"], before0)
         batch.unpersist()
+        arrived.unpersist()
 
     run_until_done(orders.writeStream.foreachBatch(each_batch), out_dir)
 
 
 def stream_saga(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every order's state after the continuous saga (latest batch wins per key)."""
+    """Every order's state after the continuous saga (latest batch wins per key).
+
+    The orders log arrives day by day.  After each day the saga goes on from
+    its checkpoint, so what one day's rollbacks release serves the next day's
+    orders.
+    """
     out = _fresh_dir(spark, "saga")
-    start_saga(spark, tables_dir, out)
+    log = load(spark, tables_dir, "order_log")
+    day = F.date_trunc("day", "ts")
+    for (start,) in log.select(day).distinct().orderBy(day).collect():
+        end = F.lit(start) + F.expr("INTERVAL 1 DAY")
+        arriving = log.filter((F.col("ts") >= F.lit(start)) & (F.col("ts") < end))
+        arriving.write.mode("append").parquet(table_path(f"{out}/arrived", "order_log"))
+        start_saga(spark, tables_dir, out, log_dir=f"{out}/arrived")
     states = _read_log(spark, f"{out}/outcomes")
     fields = [c for c in states.columns if c not in ("key", "batch")]
     last = states.groupBy("key").agg(F.max(F.struct("batch", *fields)).alias("s"))
