@@ -31,6 +31,8 @@ def with_ranges(df: DataFrame, order_col: str, ranges: int | None = None) -> Dat
         cuts = sorted({float(x) for x in (found or []) if x is not None})
     else:
         cuts = []
+    if not cuts:  # no rows, or a single range
+        return df.withColumn(RANGE_COL, F.lit(0))
     splits = [float("-inf"), *cuts, float("inf")]
     dbl = "_order_dbl"
     bucketed = Bucketizer(splits=splits, inputCol=dbl, outputCol=RANGE_COL, handleInvalid="keep").transform(
