@@ -46,3 +46,13 @@ def test_many_questions_are_exchanged_instead_of_sent(spark, monkeypatch):
     items = spark.createDataFrame([(5, QUESTION)], "item_id long, text string")
     assert [(r.doc_id, r.item_id) for r in decontamination.find_leaks(docs, items).collect()] == [(1, 5)]
     assert decontamination.find_leaks(docs.limit(0), items.limit(0)).count() == 0
+
+
+def test_letter_case_does_not_hide_a_question(spark):
+    texts = [QUESTION.upper(), QUESTION.title(), QUESTION.lower(), "SO " + QUESTION.upper().replace("12", "15"), filler(40).upper()]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    items = spark.createDataFrame([(5, QUESTION), (6, "Who Wrote The Long Song About Anna And Boris In Spring")], "item_id long, text string")
+    found = {(r.doc_id, r.item_id): (r.share, r.changed) for r in decontamination.find_leaks(docs, items).collect()}
+    assert found == {(0, 5): (1, False), (1, 5): (1, False), (2, 5): (1, False), (3, 5): (1, True)}
+    song = spark.createDataFrame([(1, "who wrote the long song about Anna and Boris in spring")], "doc_id long, text string")
+    assert [r.item_id for r in decontamination.find_leaks(song, items).collect()] == [6]
