@@ -5,8 +5,9 @@ typed placeholders.  Windows of a template's words are hashed and joined, once w
 names as placeholders and once with names as plain words in lower case, since
 in capitals or title case a name looks like any other word.
 Where enough neighbouring windows of a question occur in a text in the same
-order, what fills the placeholders is compared: a re-worded question replaces
-each value by one other value throughout.  Everything is a DataFrame
+order, the question is there.  Windows that differ in a number, name or unit
+count only where what fills the placeholders agrees: a re-worded question
+replaces each value by one other value throughout.  Everything is a DataFrame
 operation.
 """
 
@@ -78,7 +79,8 @@ def find_leaks(docs: DataFrame, questions: DataFrame, window: int = 8, run: int
 
     A question is contained when ``run`` of its windows of ``window`` words (or
     all it has, if fewer) stand in the text at the same distance from each
-    other, and no value in their placeholders is replaced by two others.
+    other.  Windows with the same words always count; those with changed values
+    count only if no value in their placeholders is replaced by two others.
     Questions of fewer than ``window`` words are too short to tell.  Returns
     one row per text and question found: both ids, ``windows`` (most
     matching windows at one distance), ``share`` (of the question's windows)
@@ -105,14 +107,17 @@ def find_leaks(docs: DataFrame, questions: DataFrame, window: int = 8, run: int
         _unmarked(F.col("words")).alias("words"), "item_words")
     words = F.arrays_zip(F.split("item_words", " ").alias("a"), F.split("words", " ").alias("b"))
     slots = F.filter(words, lambda w: w["a"].rlike(rf"^(?:{NAME}|[0-9]+$)"))
+    differs = F.col("words") != _unmarked(F.col("item_words"))
     aligned = pairs.groupBy("doc", "item", "distance").agg(
-        F.count_distinct("item_place").alias("windows"), F.array_distinct(F.flatten(F.collect_set(slots))).alias("slots"))
+        F.count_distinct("item_place").alias("all"), F.count_distinct(F.when(~differs, F.col("item_place"))).alias("same"),
+        F.array_distinct(F.flatten(F.collect_set(F.when(differs, slots)))).alias("slots"))
+    agrees = F.size(F.array_distinct("slots.a")) == F.size("slots")
     total = known.groupBy("item").agg(F.count_distinct("item_place").alias("total"))
     return (
-        aligned.filter(F.size(F.array_distinct("slots.a")) == F.size("slots"))
+        aligned.withColumn("windows", F.when(agrees, F.col("all")).otherwise(F.col("same")))
         .join(total, "item").filter(F.col("windows") >= F.least(F.lit(run), F.col("total")))
         .groupBy("doc", "item").agg(
             F.max("windows").alias("windows"), F.max(F.col("windows") / F.col("total")).alias("share"),
-            F.min(F.exists("slots", lambda s: _unmarked(s["a"]) != s["b"])).alias("changed"))
+            F.min(F.col("all") > F.col("same")).alias("changed"))
         .select(F.col("doc").alias(id_col), F.col("item").alias(question_id), "windows", "share", "changed")
     )

@@ -17,7 +17,7 @@ def filler(n, seed=1):
 @pytest.fixture(scope="module")
 def found(spark):
     other = QUESTION.replace("Anna", "Boris").replace("12", "1,500").replace("3 dollars", "2.5 euros").replace("7 days", "4 weeks")
-    mixed = QUESTION.replace("and Anna", "and Clara").replace("Anna sells", "Dora sells")
+    mixed = QUESTION.replace("and Anna", "and Clara").replace("Anna sells 12", "Dora sells 15").replace("3 dollars", "9 dollars").replace("7 days", "8 days")
     short = "The quick red fox runs over nine green hills"
     texts = [filler(50) + " " + QUESTION + " " + filler(60, 2), other + "\n" + filler(30, 3), mixed, filler(400, 4), None, "",
              filler(20, 5) + " of bread each day and she earns a living " + filler(20, 6), "before " + short.upper().lower() + " after",
@@ -56,3 +56,10 @@ def test_letter_case_does_not_hide_a_question(spark):
     assert found == {(0, 5): (1, False), (1, 5): (1, False), (2, 5): (1, False), (3, 5): (1, True)}
     song = spark.createDataFrame([(1, "who wrote the long song about Anna and Boris in spring")], "doc_id long, text string")
     assert [r.item_id for r in decontamination.find_leaks(song, items).collect()] == [6]
+
+
+def test_unchanged_words_count_beside_values_that_disagree(spark):
+    texts = [QUESTION.replace("and Anna", "and Clara"), QUESTION.replace("and Anna", "and Clara").replace("Anna sells", "Dora sells")]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    items = spark.createDataFrame([(5, QUESTION)], "item_id long, text string")
+    assert {(r.doc_id, r.changed) for r in decontamination.find_leaks(docs, items).collect()} == {(0, True), (1, True)}
