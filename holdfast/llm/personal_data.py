@@ -160,16 +160,16 @@ def rewrite(text: str) -> Rewritten | None:
 
 
 def detect_disguised(text: str, known: list[tuple[int, int, int]]) -> list[tuple[int, int, int]]:
-    """Identifiers that only the rewritten text shows, apart from ``known`` ones."""
+    """Identifiers that only the rewritten text shows in full: no ``known`` one of their kind covers them."""
     rewritten = rewrite(text)
     if rewritten is None:
         return []
-    taken = sorted((start, end) for start, _, end in known)
+    taken = [[(start, end) for start, k, end in known if k == kind] for kind in range(len(KINDS))]
     found = []
     for start, kind, end in detect(rewritten.text()):
         start, end = rewritten.source(start, end)
-        near = bisect_right(taken, (end - 1, len(text)))
-        if not any(s < end and start < e for s, e in taken[max(0, near - len(KINDS)) : near]):
+        before = bisect_right(taken[kind], (start, len(text)))
+        if not before or taken[kind][before - 1][1] < end:
             found.append((start, kind, end))
     return found
 

@@ -54,7 +54,8 @@ def found(text):
 def test_disguises_map_back_to_the_source():
     assert found("write to jane [at] mail [dot] org today") == [("email", "jane [at] mail [dot] org")]
     assert found("write to jane at mail dot org today") == [("email", "jane at mail dot org")]
-    assert found("jаne@mail.org, with a Cyrillic letter") == []  # its plain part is found already
+    assert found("jаne@mail.org, with a Cyrillic letter") == [("email", "jаne@mail.org")]  # its plain part is found too
+    assert found("jane@mail.org, with a Cyrillic а elsewhere") == []
     assert found("ｊane＠mail．org") == [("email", "ｊane＠mail．org")]
     spelled = "plus four nine three zero one two three four five six seven"
     assert found(f"call {spelled} now") == [("phone", spelled)]
