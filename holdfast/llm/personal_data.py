@@ -91,15 +91,17 @@ SPELLED = {"zero": "0", "oh": "0", "one": "1", "two": "2", "three": "3", "four":
            "seven": "7", "eight": "8", "nine": "9", "plus": "+"}
 
 _UNUSUAL = re.compile("[Ͱ-ԯ！-～①-⓿\U0001d400-\U0001d7ff]")
-_DIGIT = r"(?:zero|oh|one|two|three|four|five|six|seven|eight|nine|[0-9]+)"
+_WORD = r"(?:zero|oh|one|two|three|four|five|six|seven|eight|nine)"
+#: A spelled digit or a number; numbers already joined by dots stay as they are.
+_DIGIT = rf"(?:{_WORD}|(?<![0-9]\.)[0-9]++(?!\.[0-9]))"
 _DISGUISE = re.compile(
     rf"""(?P<at>(?<!\s)\s*+[\[({{<]\s*at\s*[\])}}>]\s* | (?<=[a-z0-9])\s+at\s+(?=[a-z0-9-]+(?:\s+dot\s+|\s*[\[({{<]\s*dot\b)))
        | (?P<dot>(?<!\s)\s*+[\[({{<]\s*dot\s*[\])}}>]\s* | (?<=[a-z0-9])\s+dot\s+(?=[a-z0-9]))
-       | (?P<digits>\b(?:plus[\s-]+)?{_DIGIT}(?:[\s,-]+{_DIGIT}){{6,}}\b)""",
+       | (?P<digits>\b(?:plus[\s-]+)?{_DIGIT}(?:[\s,-]+{_DIGIT})*\b(?!@))""",
     re.X | re.I,
 )
-_HINT = re.compile(r"[\[({<]\s*(?:at|dot)\s*[\])}>]|\sdot\s|\b(?:zero|oh|one|two|three|four|five|six|seven|eight|nine)"
-                   r"[\s,-]+(?:zero|oh|one|two|three|four|five|six|seven|eight|nine)\b", re.I)
+_HINT = re.compile(rf"[\[({{<]\s*(?:at|dot)\s*[\])}}>]|\sdot\s|[0-9+][\s,().-]*{_WORD}\b"
+                   rf"|\b(?:plus|{_WORD})[\s,().-]+(?:[0-9]|{_WORD}\b)", re.I)
 
 
 class Rewritten:
@@ -149,6 +151,8 @@ def rewrite(text: str) -> Rewritten | None:
             continue  # a plain list of numbers
         out.add(plain[done : m.start()], done, m.start(), True)
         if m["digits"]:
+            if m[0][0].isupper() and re.search(r"[.!?]\s$", plain[max(0, m.start() - 2) : m.start()]):
+                out.add("\n", m.start(), m.start(), False)  # a new sentence does not go on with the number before it
             for word in re.finditer(r"[a-z]+|[0-9]+", m[0], re.I):
                 at = m.start() + word.start()
                 out.add(SPELLED.get(word[0].lower(), word[0]), at, at + len(word[0]), word[0].isdigit())

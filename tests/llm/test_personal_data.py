@@ -63,8 +63,18 @@ def test_disguises_map_back_to_the_source():
     assert found("1 2 3 4 5 6 7 8 9 10 11 12 13 14") == []
 
 
+def test_few_spelled_digits_are_enough():
+    for number in ("plus one 415 555 2671", "+1 four one five 555 2671", "+one (415) 555 2671", "plus 1 415 555 2671"):
+        assert found(f"call {number} now") == [("phone", number)]
+    for address in ("one nine two dot one six eight dot zero dot one", "10.0.zero.1", "10 dot 0 dot 0 dot 1"):
+        assert found(f"ping {address} now") == [("ip", address)]
+    assert found("4242 4242 4242 424 two") == [("card", "4242 4242 4242 424 two")]
+    for plain in ("Call +1 415 555 2671. One of us answers.", "Ping 10.0.0.1 one time, or one 10.0.0.1 host.", "Ask one two@mail.org now."):
+        assert found(plain) == []
+
+
 def test_long_texts_take_linear_time():
-    for text in ("a" * 300_000, " " * 300_000 + "[at]", "1" * 300_000, "+" * 100_000, "1." * 100_000, "@" * 100_000, "one " * 50_000):
+    for text in ("a" * 300_000, " " * 300_000 + "[at]", "1" * 300_000, "+" * 100_000, "1." * 100_000, "@" * 100_000, "one " * 50_000, "1 " * 100_000 + "one 1", "1" + " " * 300_000 + "one 1"):
         pd_.detect_disguised(text, pd_.detect(text))
 
 
