@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from holdfast.llm import (
     byte_bpe,
+    collocations,
     decontamination,
+    mixing,
     passage_dedup,
     personal_data,
     secret_scan,
@@ -108,6 +110,16 @@ def leaked_questions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return decontamination.find_leaks(load(spark, tables_dir, "documents"), load(spark, tables_dir, "benchmark"))
 
 
+def mixed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many words of each document a mix of all sources by weight takes."""
+    return mixing.mix_sources(load(spark, tables_dir, "documents"), weights=(5, 2, 1), most=3)
+
+
+def common_phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The phrases of each language whose words belong together most."""
+    return collocations.collocations(load(spark, tables_dir, "documents"), min_count=10, absorbed_percent=50, best=2000)
+
+
 # Stages of the corpus pipeline: each takes the documents left by the one before.
 
 
