@@ -11,6 +11,7 @@ which stands for a fixed wording and holds the counts of all its parts.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 from functools import reduce
 
@@ -23,10 +24,8 @@ from pyspark.sql import functions as F
 from holdfast.llm.scratch import Scratch
 
 NO_LANGUAGE = "und"
-#: Bytes of text turned into words at once.
-TEXT_AT_ONCE = 2 << 20
-#: Bytes of text whose equal edges are added up before they are exchanged.
-COUNT_AT_ONCE = 16 << 20
+#: Bytes of text turned into edges at once.
+TEXT_AT_ONCE = 4 << 20
 #: Parts in which the best phrases of a language are first looked for.
 RANK_PARTS = 32
 
@@ -48,11 +47,11 @@ def _substrings(source: np.ndarray, starts: np.ndarray, lengths: np.ndarray) ->
     return pa.LargeStringArray.from_buffers(len(starts), pa.py_buffer(offsets), pa.py_buffer(source[where]))
 
 
-def text_edges(texts: pa.Array, langs: pa.Array) -> pa.Table:
-    """For each word of the texts its ``lang``, ``node`` (the word and the one after it) and ``next``.
+def packed_edges(texts: pa.Array, langs: pa.Array, buckets: int) -> pa.RecordBatch:
+    """The edges that start at each word of the texts, those of one bucket in one string.
 
-    ``next`` is the third word.  It is empty where the piece ends before it,
-    and the second word of the node is left out where the piece ends there.
+    ``edges`` lists different edges, one a line, that occur ``n`` times here in texts of ``lang``.  An edge is
+    shorter where its piece of text ends before the third word.  ``bucket`` depends on its first two words.
     """
     texts = texts.cast(pa.large_string())
     offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
@@ -67,45 +66,47 @@ def text_edges(texts: pa.Array, langs: pa.Array) -> pa.Table:
     ends = np.flatnonzero(inside & (opens[1:] | ~np.concatenate((inside[1:], [False])))) + 1
     document = np.searchsorted(first, starts, "right") - 1
     piece = np.searchsorted(np.flatnonzero(breaks), starts) + document
-    count = len(starts)
-    follows = np.zeros(count + 2, bool)
-    follows[: max(count - 1, 0)] = piece[1:] == piece[:-1]
-    # The words again, each after one blank, so that neighbours are one stretch of bytes.
-    sizes = ends - starts + 1
-    at = np.concatenate(([0], np.cumsum(sizes)))
-    words = data[np.minimum(np.arange(at[-1]) + np.repeat(starts - 1 - at[:-1], sizes), len(data) - 1)]
-    words[at[:-1]] = 0x20
-    sizes = np.concatenate((sizes, [0, 0]))
-    second = np.where(follows[:count], sizes[1 : count + 1], 0)
-    third = follows[:count] & follows[1 : count + 1]
-    node = _substrings(words, at[:-1] + 1, sizes[:count] - 1 + second)
-    after = _substrings(words, np.where(third, np.concatenate((at, [0]))[2:], 0) + third,
-                        np.where(third, sizes[2:] - 1, 0))
+    words = _substrings(data, starts, ends - starts).dictionary_encode()
+    known, word = words.dictionary.cast(pa.string()), words.indices.to_numpy().astype(np.int64)
     lang = langs.cast(pa.large_string()).fill_null(NO_LANGUAGE).dictionary_encode()
-    return pa.table({"lang": lang.dictionary.take(lang.indices.take(pa.array(document))), "node": node, "next": after})
-
-
-def _count_edges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    held, size = [], 0
+    spoken = lang.indices.to_numpy()[document].astype(np.int64)
+    # Words count from 1 here, and 0 stands for none.
+    follows = np.concatenate((piece[1:] == piece[:-1], [False, False]))[: len(word)]
+    second = np.where(follows, np.roll(word, -1) + 1, 0)
+    third = np.where(follows & np.roll(follows, -1), np.roll(word, -2) + 1, 0)
+    node = np.unique((spoken * len(known) + word) * (len(known) + 1) + second, return_inverse=True)[1]
+    _, at, n = np.unique(node * (len(known) + 1) + third, return_index=True, return_counts=True)
+    mark = np.fromiter((zlib.crc32(w.as_buffer()) for w in known), np.int64, len(known))
+    bucket = (mark[word[at]] * 3 + np.concatenate(([0], mark))[second[at]]) % buckets
+    order = np.lexsort((n, spoken[at], bucket))
+    at, n, bucket = at[order], n[order], bucket[order]
+    parts = [known.take(pa.array(w[at] - 1, mask=w[at] == 0)) for w in (word + 1, second, third)]
+    edges = pc.binary_join_element_wise(*parts, " ", null_handling="skip")
+    new = np.flatnonzero(np.concatenate(([True], (np.diff(n) != 0) | (np.diff(bucket) != 0) | (np.diff(spoken[at]) != 0)))[: len(at)])
+    lists = pa.ListArray.from_arrays(pa.array(np.concatenate((new, [len(at)])), pa.int32()), edges)
+    return pa.RecordBatch.from_arrays(
+        [pa.array(bucket[new]), lang.dictionary.take(pa.array(spoken[at[new]])).cast(pa.string()), pa.array(n[new]),
+         pc.binary_join(lists, "\n")], ["bucket", "lang", "n", "edges"])
+
+
+def text_edges(docs: DataFrame) -> DataFrame:
+    """All edges of the texts (``lang``, ``edge``, ``n``), with those of one ``bucket`` in the same partition.
+
+    They travel packed, which takes half the space of single rows.
+    """
+    buckets = 16 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
-    def added() -> Iterator[pa.RecordBatch]:
-        table = pa.concat_tables(held).group_by(EDGE).aggregate([([], "count_all")])
-        table = table.select([*EDGE, "count_all"]).rename_columns([*EDGE, "n"])
-        yield from table.cast(pa.schema([(c, pa.string()) for c in EDGE] + [("n", pa.int64())])).to_batches(
-            max_chunksize=100_000)
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            text, lang = batch.column(0).fill_null(""), batch.column(1)
+            chunk = np.cumsum(pc.binary_length(text).to_numpy(), dtype=np.int64) // TEXT_AT_ONCE
+            cuts = [0, *(np.flatnonzero(np.diff(chunk)) + 1), batch.num_rows]
+            for a, b in zip(cuts, cuts[1:]):
+                if b > a:
+                    yield packed_edges(text.slice(a, b - a), lang.slice(a, b - a), buckets)
 
-    for batch in batches:
-        length = pc.binary_length(batch.column(0)).fill_null(0).to_numpy(zero_copy_only=False)
-        chunk = np.cumsum(length, dtype=np.int64) // TEXT_AT_ONCE
-        cuts = [0, *(np.flatnonzero(np.diff(chunk)) + 1), batch.num_rows]
-        for a, b in zip(cuts, cuts[1:]):
-            held.append(text_edges(batch.column(0).slice(a, b - a).fill_null(""), batch.column(1).slice(a, b - a)))
-            size += int(length[a:b].sum())
-            if size >= COUNT_AT_ONCE:
-                yield from added()
-                held, size = [], 0
-    if held:
-        yield from added()
+    packed = docs.select("text", "lang").mapInArrow(pack, "bucket long, lang string, n long, edges string")
+    return packed.repartition("bucket").select("bucket", "lang", "n", F.explode(F.split("edges", "\n")).alias("edge"))
 
 
 def word_graph(docs: DataFrame, min_count: int, scratch: Scratch) -> DataFrame:
@@ -113,14 +114,14 @@ def word_graph(docs: DataFrame, min_count: int, scratch: Scratch) -> DataFrame:
 
     Words and nodes stand in ``node``, with a null ``next``.  An edge has the word after its node in ``next``.
     """
-    edges = docs.select("text", "lang").mapInArrow(
-        _count_edges, "lang string, node string, next string, n long").repartition(*NODE)
-    total = edges.groupBy(*EDGE).agg(F.sum("n").alias("n")).filter(F.col("n") >= min_count)
-    # Ends of pieces are edges without a next word, so they are part of the flow.
-    flow = edges.groupBy(*NODE).agg(F.sum("n").alias("n"), F.max("next").alias("last"))
-    word = F.substring_index("node", " ", 1)
+    edges = text_edges(docs)
+    node, word = F.substring_index("edge", " ", 2), F.substring_index("node", " ", 1)
+    total = edges.groupBy("bucket", "lang", "edge").agg(F.sum("n").alias("n")).filter(F.col("n") >= min_count).select(
+        "lang", node.alias("node"), F.expr("substring(edge, length(substring_index(edge, ' ', 2)) + 2)").alias("next"), "n")
+    # Where a piece ends, its last edges have fewer words, and are part of the flow all the same.
+    flow = edges.groupBy("bucket", "lang", node.alias("node")).agg(F.sum("n").alias("n"))
     parts = F.array(F.when((F.col("n") >= min_count) & (word != F.col("node")), F.col("node")), word)
-    shorter = flow.select("lang", F.explode(parts).alias("node"), "n", "last").filter("node is not null").groupBy(*NODE).agg(
+    shorter = flow.select("lang", F.explode(parts).alias("node"), "n").filter("node is not null").groupBy(*NODE).agg(
         F.sum("n").alias("n"))
     return scratch.keep(total.unionByName(shorter.withColumn("next", F.lit(None).cast("string"))))
 

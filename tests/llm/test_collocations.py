@@ -82,6 +82,7 @@ def test_empty_table(spark):
 
 
 def test_edges_of_texts():
-    table = C.text_edges(pa.array(["A b c", "d", "", "e. f\tg"]), pa.array(["en", None, "en", "fr"]))
-    assert [tuple(r.values()) for r in table.to_pylist()] == [
-        ("en", "a b", "c"), ("en", "b c", ""), ("en", "c", ""), ("und", "d", ""), ("fr", "e", ""), ("fr", "f g", ""), ("fr", "g", "")]
+    batch = C.packed_edges(pa.array(["A b c", "d", "", "e. f\tg", "a B  c"]), pa.array(["en", None, "en", "fr", "en"]), 3)
+    got = {(r["lang"], e, r["n"]) for r in batch.to_pylist() for e in r["edges"].split("\n")}
+    assert got == {("en", "a b c", 2), ("en", "b c", 2), ("en", "c", 2), ("und", "d", 1), ("fr", "e", 1), ("fr", "f g", 1), ("fr", "g", 1)}
+    assert C.packed_edges(pa.array([" "]), pa.array(["en"]), 3).num_rows == 0
