@@ -11,8 +11,9 @@ partition by ``(account, phase, seq)``.  ``mapInArrow`` then walks each
 partition once, carrying the balance across Arrow batches, so memory is one
 batch no matter how many events an account has.  Accounts never meet the
 driver and no account group is materialised.  A very hot account is still one
-task's sequential work: its decisions depend on every earlier one, so it
-cannot be split without changing results.
+task's work: its decisions depend on every earlier one, so it cannot be split
+without changing results.  But its orders are accepted or rejected in runs,
+and :func:`settle_account` finds where a run ends by cumulative sums.
 
 Settlement (commit and release) never tests a balance, so it commutes and
 reduces to grouped sums with map-side partial aggregation.
@@ -20,6 +21,9 @@ reduces to grouped sums with map-side partial aggregation.
 
 from __future__ import annotations
 
+from bisect import bisect_right
+
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -35,7 +39,54 @@ ROW_EVENT = "event"
 ROW_BALANCE = "balance"
 ROW_UNKNOWN = "unknown"
 
-_BASE = ["account", "seq", "op", "amount", "phase"]
+#: From this many events on, an account's part of a batch is worked through in runs.
+RUN_EVENTS = 1024
+#: Runs shorter than this cost more than single steps, of which this many follow then.
+SHORT_RUN = 64
+SINGLE_STEPS = 4096
+
+
+def settle_account(available: int, reserved: int, op: np.ndarray, amount: np.ndarray):
+    """Apply one account's events in order.
+
+    Returns which events are accepted reservations, and the available and
+    reserved amounts after each event.
+    """
+    count = len(op)
+    reserve = op == OP_RESERVE
+    freed = np.where(op == OP_RELEASE, amount, 0)
+    change = freed - np.where(reserve, amount, 0)
+    accepted = np.zeros(count, bool)
+    after = np.empty(count, np.int64)
+    at, width = 0, SHORT_RUN
+    while at < count:
+        end = min(at + width, count)
+        # What is left after each event if all these orders are accepted, up to the first that is not.
+        left = available + np.cumsum(change[at:end])
+        breaks = reserve[at:end] & (amount[at:end] >= left - change[at:end])
+        run = int(breaks.argmax()) if breaks.any() else end - at
+        if run:
+            accepted[at : at + run] = reserve[at : at + run]
+        else:  # the balance stands still until an order fits or a hold returns
+            breaks = reserve[at:end] & (amount[at:end] < available) | (freed[at:end] != 0)
+            run = int(breaks.argmax()) if breaks.any() else end - at
+            left[:run] = available
+        after[at : at + run] = left[:run]
+        available = int(left[run - 1])
+        at += run
+        width = 2 * width if at == end else SHORT_RUN
+        if run < SHORT_RUN:
+            end = min(at + SINGLE_STEPS, count)
+            steps = zip(reserve[at:end].tolist(), amount[at:end].tolist(), freed[at:end].tolist())
+            for at, (asks, x, back) in enumerate(steps, at):
+                if asks and x < available:
+                    available -= x
+                    accepted[at] = True
+                available += back
+                after[at] = available
+            at = end
+    held = np.where(accepted, amount, 0) - np.where((op == OP_COMMIT) | (op == OP_RELEASE), amount, 0)
+    return accepted, after, reserved + np.cumsum(held)
 
 
 def _fold_function(payload: list[str]):
@@ -58,8 +109,20 @@ def _fold_function(payload: list[str]):
             rs_after = [None] * n
             keep = [False] * n
             bal_acc, bal_av, bal_rs = [], [], []
-            for i in range(n):
+            i = -1
+            while i + 1 < n:
+                i += 1
                 a = accounts[i]
+                if a == cur and known and i + RUN_EVENTS <= n and accounts[i + RUN_EVENTS - 1] == a:
+                    end = bisect_right(accounts, a, i)
+                    op, amount = (batch.column(c).slice(i, end - i).to_numpy() for c in ("op", "amount"))
+                    accepted, after, still_held = settle_account(avail, held, op, amount)
+                    row_type[i:end], keep[i:end] = [ROW_EVENT] * (end - i), [True] * (end - i)
+                    decision[i:end] = np.where(op != OP_RESERVE, None, np.where(accepted, "ACCEPT", "REJECT")).tolist()
+                    av_after[i:end], rs_after[i:end] = after.tolist(), still_held.tolist()
+                    avail, held = av_after[end - 1], rs_after[end - 1]
+                    i = end - 1
+                    continue
                 if a != cur:
                     if known:
                         bal_acc.append(cur)

@@ -36,8 +36,8 @@ PAYLOAD = ["key", "ts", "id", "customer_id", "product_id", "product_count", "pri
 REPLY_COLUMNS = ["seq", "key", "customer_id", "product_id", "product_count", "price", "status", "source"]
 
 
-def listener_events(records: DataFrame, side: Side, compensation: str = "holder") -> tuple[DataFrame, DataFrame]:
-    """Split flattened log records into (ledger events, set-aside records)."""
+def judge_records(records: DataFrame, side: Side, compensation: str = "holder") -> DataFrame:
+    """Add the ledger ``op`` of each flattened log record, and a ``reason`` where it cannot be handled."""
     status, source, account = F.col("status"), F.col("source"), F.col(side.account)
     reason = (
         F.when(status.isNull(), F.lit("null_status"))
@@ -50,21 +50,26 @@ def listener_events(records: DataFrame, side: Side, compensation: str = "holder"
         .when((status == ROLLBACK) & releases_on(side.name, source, compensation), F.lit(L.OP_RELEASE))
         .otherwise(F.lit(L.OP_NOOP))
     )
-    judged = records.withColumn("reason", reason)
+    return records.withColumn("reason", reason).withColumn("op", op)
+
+
+def listener_events(records: DataFrame, side: Side, compensation: str = "holder") -> tuple[DataFrame, DataFrame]:
+    """Split flattened log records into (ledger events, set-aside records)."""
+    judged = judge_records(records, side, compensation)
     events = judged.filter(F.col("reason").isNull()).select(
-        account.alias("account"), "seq", op.alias("op"), F.col(side.amount).alias("amount"), *PAYLOAD
+        F.col(side.account).alias("account"), "seq", "op", F.col(side.amount).alias("amount"), *PAYLOAD
     )
     set_aside = judged.filter(F.col("reason").isNotNull()).select("seq", *PAYLOAD, "reason")
     return events, set_aside
 
 
-def replies_of(replayed: DataFrame, side: Side) -> DataFrame:
-    """Reply rows (one per applied reservation) of a replayed ledger."""
+def replies_of(replayed: DataFrame, side: Side, more=()) -> DataFrame:
+    """Reply rows (one per applied reservation) of a replayed ledger, with ``more`` columns of their orders."""
     r = replayed.filter((F.col("row_type") == L.ROW_EVENT) & (F.col("op") == L.OP_RESERVE))
     source = F.lit(side.stamp) if side.stamp else F.col("source")
     return r.select(
         "seq", "key", "customer_id", "product_id", "product_count", "price",
-        F.col("decision").alias("status"), source.alias("source"),
+        F.col("decision").alias("status"), source.alias("source"), *more,
     )
 
 

@@ -89,14 +89,15 @@ def reconcile_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
         verdict.alias("verdict"))
 
 
-def recover_open_orders(spark: SparkSession, tables_dir: str, with_appended: bool = False,
+def recover_open_orders(spark: SparkSession, tables_dir: str, with_appended: bool = True,
                         batch_id: str | None = None) -> DataFrame:
     """Decide the open orders that both services answered; list whom to ask again for the rest.
 
     A reply counts only for the customer and product it was given for, since
     ids get reused.  The outcomes are appended to the orders log, and the
-    orders to send again are written per service.  ``with_appended`` also
-    reads what earlier runs appended, so nothing is decided twice.
+    orders to send again are written per service.  What earlier runs appended
+    counts too, so nothing is decided twice; without ``with_appended`` only the
+    stored table does.
     """
     log = load(spark, tables_dir, "order_log")
     if with_appended:

@@ -10,9 +10,9 @@ from holdfast.operators.records import flatten, one_per_seq
 from holdfast.operators.services import (
     PAYLOAD, PAYMENT, SIDES, STOCK, Side, confirmed_amounts, listener_events, replies_of, unknown_of,
 )
-from holdfast.plans.appends import appended, as_log_records, last_position, log_dir
+from holdfast.plans.appends import append_orders, log_reader
 from holdfast.schemas import NEW
-from holdfast.sources.store import append_batch, write_version
+from holdfast.sources.store import write_version
 from holdfast.sources.tables import load
 
 ACCOUNT_TABLES = {"payment": "customer_accounts", "stock": "product_accounts"}
@@ -35,14 +35,13 @@ def _listener(spark, tables_dir, side: Side) -> DataFrame:
     replayed, set_aside, accounts = replay_service(spark, tables_dir, side)
     replayed = replayed.checkpoint()
     replies = replies_of(replayed, side)
-    reply_log = replies.join(replayed.select("seq", "ts").filter(F.col("seq").isNotNull()), "seq")
     # A replay answers the whole log; only orders after the last one answered before are new.
-    name = f"{side.name}_replies"
-    answered = last_position(appended(spark, tables_dir, name))
-    last = reply_log.select(F.max("seq")).first()[0] or 0
-    if last > answered:
-        new = reply_log.filter(F.col("seq") > answered).withColumn("id", F.col("key"))
-        append_batch(as_log_records(new), log_dir(spark, tables_dir, name), f"through-{last}")
+    reader = log_reader(spark, tables_dir, f"{side.name}_listener")
+    last = replies.select(F.max("seq")).first()[0] or 0
+    if last > reader.position():
+        new = replies_of(replayed, side, ("ts", "id")).filter(F.col("seq") > reader.position())
+        append_orders(spark, tables_dir, new, ["seq"], f"{side.name}-through-{last}", f"{side.name}_replies")
+        reader.commit(last)
     write_version(L.balances(replayed, accounts), f"{side.ledger}_accounts")
     write_version(set_aside.unionByName(unknown_of(replayed)), f"{side.name}_listener/set_aside")
     return replies

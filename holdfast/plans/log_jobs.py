@@ -11,16 +11,21 @@ from holdfast.operators import state
 from holdfast.operators.records import one_per_seq
 from holdfast.schemas import KNOWN_STATUSES, LOG_SCHEMA, ORDER_FIELDS
 from holdfast.session import new_version_dir
-from holdfast.plans.appends import appended
+from holdfast.plans.appends import appended, log_reader
 from holdfast.sources.store import append_batch, read_batches, write_version
 from holdfast.sources.tables import load
 
 DEFAULT_AS_OF = dt.datetime(2026, 3, 12, tzinfo=dt.timezone.utc)
 
 
-def read_log(spark: SparkSession, tables_dir: str, name: str = "order_log") -> DataFrame:
-    """Every record of a stored log once, flattened, delete markers included."""
-    log = one_per_seq(load(spark, tables_dir, name))
+def read_log(spark: SparkSession, tables_dir: str, name: str = "order_log", reader: str | None = None,
+             limit: int | None = None) -> DataFrame:
+    """Every record of a stored log once, flattened, delete markers included.
+
+    A named ``reader`` gets what comes after its own read position, at most ``limit`` positions of it, and what
+    jobs have appended to the log as well.  ``log_reader(...).commit(position)`` moves its position on.
+    """
+    log = log_reader(spark, tables_dir, reader, name).read(limit) if reader else one_per_seq(load(spark, tables_dir, name))
     return log.select(
         "seq", "key", "ts", F.col("value").isNull().alias("is_delete"),
         *[F.col("value")[f].alias(f) for f in ORDER_FIELDS],

@@ -50,23 +50,27 @@ def batch_folder(log_dir: str, batch_id: int | str) -> str:
     return f"{log_dir.rstrip('/')}/batch-{batch_id}"
 
 
-def append_batch(df: DataFrame, log_dir: str, batch_id: int | str) -> bool:
-    """Append ``df`` to ``log_dir`` as batch ``batch_id``; False when already there."""
-    spark = df.sparkSession
-    target = batch_folder(log_dir, batch_id)
+def rename_once(write, spark: SparkSession, target: str) -> bool:
+    """Let ``write`` fill a hidden folder and rename that to ``target``; False when ``target`` exists."""
     if path_exists(spark, target):
         return False
-    attempt = f"{log_dir.rstrip('/')}/_attempt-{batch_id}-{uuid.uuid4().hex[:8]}"
-    df.write.parquet(attempt)
+    parent, name = target.rsplit("/", 1)
+    attempt = f"{parent}/_attempt-{name}-{uuid.uuid4().hex[:8]}"
+    write(attempt)
     fs, src = _fs(spark, attempt)
     _, dst = _fs(spark, target)
     if not fs.rename(src, dst):
         if not path_exists(spark, target):
-            raise RuntimeError(f"could not publish batch {batch_id} to {log_dir}")
+            raise RuntimeError(f"could not publish {target}")
         return False
     return True
 
 
+def append_batch(df: DataFrame, log_dir: str, batch_id: int | str) -> bool:
+    """Append ``df`` to ``log_dir`` as batch ``batch_id``; False when already there."""
+    return rename_once(df.write.parquet, df.sparkSession, batch_folder(log_dir, batch_id))
+
+
 def read_batches(spark: SparkSession, log_dir: str, schema: T.StructType) -> DataFrame:
     """All published batches of a log folder (empty when none)."""
     if not path_exists(spark, log_dir):
