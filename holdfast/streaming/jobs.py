@@ -9,9 +9,9 @@ The registered ``stream_*`` jobs run into a fresh folder under the shared
 storage root and return the final result read back from the sinks.
 
 Copies of a record (rows sharing ``seq``) may arrive in different
-micro-batches.  Jobs that change balances or judge records drop them by
-comparing with the positions taken before (:func:`unseen`), so no record is
-ever too late to count.  Reply joins and hourly counts drop them under an
+micro-batches.  Jobs that judge records or run the saga drop them by comparing
+with the positions taken before (:func:`unseen`), so no record is ever too late
+to count.  The services keep the last position of each account as state.  Reply joins and hourly counts drop them under an
 event-time watermark, which also bounds their state in the session's state
 store (RocksDB), checkpointed with the query.
 """
@@ -23,22 +23,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from holdfast.functions.status import validation_reason
-from holdfast.operators import ledger as L
 from holdfast.operators.records import flatten
 from holdfast.operators.replies import decide, pair_replies
 from holdfast.operators.saga import final_state, run_saga
-from holdfast.operators.services import PAYLOAD, PAYMENT, REPLY_COLUMNS, STOCK, Side, listener_events, replies_of, \
-    unknown_of
+from holdfast.operators.services import PAYMENT, REPLY_COLUMNS, STOCK, Side
 from holdfast.plans.appends import as_log_records
 from holdfast.plans.intake_jobs import number_submissions
 from holdfast.schemas import ACCOUNT_SCHEMA, BUSINESS_FIELDS, NEW, ORDER_FIELDS, OUTCOME_STATUSES, TABLE_SCHEMAS
 from holdfast.session import checkpoint_dir, new_version_dir
-from holdfast.sources.store import _fs, read_batches
+from holdfast.sources.store import _fs, read_batches, write_version
 from holdfast.sources.tables import load, table_path
 from holdfast.sources.wire import decode_records
-from holdfast.streaming.sinks import (
-    append_once, publish_version, read_latest, read_version_before, upsert_version, versions,
-)
+from holdfast.streaming.services import live_balances, serve, service_replies, write_service
+from holdfast.streaming.sinks import append_once, publish_version, read_version_before, upsert_version, versions
 
 REPLY_LATENESS = "24 hours"
 LOG_LATENESS = "7 days"
@@ -307,59 +304,33 @@ ACCOUNT_TABLES = {"payment": "customer_accounts", "stock": "product_accounts"}
 
 def start_listener(spark: SparkSession, tables_dir: str, out_dir: str, side: Side,
                    max_files: int | None = None) -> None:
-    """One service over the orders stream with live balances as a keyed table.
+    """One service over the orders stream, with live balances as its state.
 
-    Each micro-batch replays its records against the balances left by the
-    batch before it, restricted to the accounts it touches, then appends the
-    replies and set-asides and publishes the changed balances.
+    The log's files arrive in the order of its positions.
     """
-    opening = load(spark, tables_dir, ACCOUNT_TABLES[side.name])
     log = read_stream(spark, tables_dir, "order_log", max_files).filter(
         F.col("key").isNotNull() & F.col("value").isNotNull()
     )
-    balances_dir = f"{out_dir}/balances"
-
-    def each_batch(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        records = unseen(batch, out_dir, batch_id).persist()
-        events, set_aside = listener_events(records, side)
-        before = read_version_before(spark, balances_dir, batch_id, ACCOUNT_SCHEMA, opening)
-        touched = before.join(events.select(F.col("account").alias("id")).distinct(), "id", "left_semi")
-        replayed = L.replay(events, touched, PAYLOAD).persist()
-        append_once(replies_of(replayed, side), f"{out_dir}/replies", batch_id)
-        append_once(set_aside.unionByName(unknown_of(replayed)), f"{out_dir}/set_aside", batch_id)
-        changed = L.balances(replayed, touched).select(*[F.col(f.name).cast(f.dataType) for f in ACCOUNT_SCHEMA])
-        upsert_version(changed, balances_dir, batch_id, ["id"], opening)
-        for used in (replayed, records, batch):
-            used.unpersist()
-
-    run_until_done(flatten(log).writeStream.foreachBatch(each_batch), out_dir)
+    opening = load(spark, tables_dir, ACCOUNT_TABLES[side.name])
+    run_until_done(serve(flatten(log), opening, side).writeStream.foreachBatch(write_service(out_dir)), out_dir)
 
 
-def listener_replies(spark: SparkSession, out_dir: str) -> DataFrame:
-    schema = spark.createDataFrame(
-        [], "seq bigint, key bigint, customer_id bigint, product_id bigint, product_count int, price int, "
-            "status string, source string").schema
-    return read_batches(spark, f"{out_dir}/replies", schema).select(*REPLY_COLUMNS)
+def _listener(spark: SparkSession, tables_dir: str, side: Side) -> DataFrame:
+    out = _fresh_dir(spark, f"{side.name}_listener")
+    start_listener(spark, tables_dir, out, side)
+    opening = load(spark, tables_dir, ACCOUNT_TABLES[side.name])
+    write_version(live_balances(spark, f"{out}/checkpoint", opening), f"{side.name}_listener/balances")
+    return service_replies(spark, out).select(*REPLY_COLUMNS)
 
 
 def stream_payment_listener(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Funds service over the orders stream: replies, with live customer balances kept."""
-    out = _fresh_dir(spark, "payment_listener")
-    start_listener(spark, tables_dir, out, PAYMENT)
-    return listener_replies(spark, out)
+    return _listener(spark, tables_dir, PAYMENT)
 
 
 def stream_stock_listener(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stock service over the orders stream: replies, with live product balances kept."""
-    out = _fresh_dir(spark, "stock_listener")
-    start_listener(spark, tables_dir, out, STOCK)
-    return listener_replies(spark, out)
-
-
-def closing_balances(spark: SparkSession, out_dir: str, opening: DataFrame) -> DataFrame:
-    """Live balances after the last processed batch."""
-    return read_latest(spark, f"{out_dir}/balances", ACCOUNT_SCHEMA, opening)
+    return _listener(spark, tables_dir, STOCK)
 
 
 # --- saga --------------------------------------------------------------------

@@ -2,7 +2,7 @@
 
 import datetime as dt
 import json
-import shutil
+import os
 
 import pytest
 
@@ -105,7 +105,7 @@ def test_balances_after_each_hour(spark):
 def test_continuous_saga_reuses_releases_and_takes_late_orders(spark, tmp_path):
     """Order 2 passes only because order 1 of the day before was rolled back; order 3 is stamped 30 days back."""
     day, folder = 86_400, str(tmp_path / "tables")
-    shutil.copytree(tables("sf0.001"), folder, ignore=shutil.ignore_patterns("*_accounts*", "order_log*"))
+    os.mkdir(folder)
     spark.createDataFrame([record(1, 0, 1, "NEW", price=60, product=2), record(2, day, 2, "NEW", price=60, product=3),
                            record(3, -30 * day, 3, "NEW", price=10, product=3)],
                           LOG_SCHEMA).write.parquet(f"{folder}/order_log.parquet")

@@ -18,7 +18,9 @@ from helpers import rows_of
 from holdfast.operators import ledger as L
 from holdfast.plans import intake_jobs, ledger_jobs, log_jobs, reply_reports
 from holdfast.sources.tables import load
+from holdfast.operators.services import REPLY_COLUMNS
 from holdfast.streaming import jobs as S
+from holdfast.streaming.services import live_balances, service_replies
 
 SRC = tables("odd")
 ACCOUNTS = ["customer_accounts", "product_accounts"]
@@ -93,12 +95,21 @@ def test_listener_restart(spark, side):
     add_rest()
     S.start_listener(spark, d, out, side, max_files=1)
     want_replies = ledger_jobs.payment_listener if side is S.PAYMENT else ledger_jobs.stock_listener
-    assert rows_of(S.listener_replies(spark, out)) == rows_of(want_replies(spark, SRC))
+    replies = service_replies(spark, out)
+    assert rows_of(replies.select(*REPLY_COLUMNS)) == rows_of(want_replies(spark, SRC))
     replayed, _, accounts = ledger_jobs.replay_service(spark, SRC, side)
     want_bal = L.balances(replayed, accounts).select("id", "available", "reserved")
     opening = load(spark, SRC, S.ACCOUNT_TABLES[side.name])
-    got_bal = S.closing_balances(spark, out, opening).select("id", "available", "reserved")
+    got_bal = live_balances(spark, f"{out}/checkpoint", opening).select("id", "available", "reserved")
     assert rows_of(got_bal) == rows_of(want_bal)
+    # Each batch writes the balances it touched, and no others.
+    written = spark.read.parquet(f"{out}/balances/batch-*")
+    touched = load(spark, SRC, "order_log").select(F.col(f"value.{side.account}").alias("id")).distinct().join(opening, "id")
+    assert written.select("id").distinct().count() == touched.count()
+    assert written.count() == written.select("id", "batch").distinct().count()
+    aside = [spark.read.parquet(f"{out}/set_aside/batch-*"), ledger_jobs.listener_events(ledger_jobs._records(spark, SRC), side)[1]]
+    aside[1] = aside[1].unionByName(ledger_jobs.unknown_of(replayed))
+    assert rows_of(aside[0]) == rows_of(aside[1].select(*aside[0].columns))
 
 
 def test_confirm_orders_restart(spark):
