@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from holdfast.functions.status import outcome_source, outcome_status
 from holdfast.functions.time import utc_hour
-from holdfast.operators.records import flatten, new_orders
-from holdfast.operators.services import PAYMENT, STOCK
+from holdfast.operators.records import flatten, new_orders, replies
+from holdfast.operators.services import PAYMENT, STOCK, replies_of
 from holdfast.operators.state import last_per_key
 from holdfast.plans.appends import append_orders, appended
-from holdfast.plans.ledger_jobs import ACCOUNT_TABLES
+from holdfast.plans.ledger_jobs import ACCOUNT_TABLES, replay_service
 from holdfast.plans.reply_reports import confirm_orders
 from holdfast.schemas import ACCEPT, BUSINESS_FIELDS, NEW, OUTCOME_STATUSES, REJECT
 from holdfast.sources.store import write_version
@@ -135,6 +135,29 @@ def recover_open_orders(spark: SparkSession, tables_dir: str, with_appended: boo
     return judged.select("key", "payment_status", "stock_status", "next_step", "outcome", "outcome_source")
 
 
+def compare_services(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each reply that both services would give today beside the one that was recorded.
+
+    Replies of one order stand against each other in turn: the first against the first, and so on.
+    """
+    compared = ["customer_id", "product_id", "product_count", "price", "status", "source"]
+    turn = F.row_number().over(Window.partitionBy("key").orderBy("seq")).cast("long").alias("turn")
+    sides = []
+    for side in (PAYMENT, STOCK):
+        expected = replies_of(replay_service(spark, tables_dir, side)[0], side)
+        recorded = replies(load(spark, tables_dir, f"{side.name}_replies"))
+        due, found = (r.select("key", turn, F.struct(*compared).alias(name))
+                      for r, name in ((expected, "expected"), (recorded, "recorded")))
+        sides.append(due.join(found, ["key", "turn"], "full").withColumn("side", F.lit(side.name)))
+    both = F.col("expected").isNotNull() & F.col("recorded").isNotNull()
+    names = F.array(*[F.when(~F.col(f"expected.{c}").eqNullSafe(F.col(f"recorded.{c}")), F.lit(c)) for c in compared])
+    verdict = (F.when(F.col("recorded").isNull(), "missing").when(F.col("expected").isNull(), "unexpected")
+               .when(F.size("differing") == 0, "agrees").otherwise("differs"))
+    return sides[0].unionByName(sides[1]).withColumn("differing", F.when(both, F.array_compact(names))).select(
+        "side", "key", "turn", F.col("expected.status").alias("expected_status"),
+        F.col("recorded.status").alias("recorded_status"), "differing", verdict.alias("verdict"))
+
+
 def load_broker_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One table from the broker's three topics: each order's state and each service's last reply.
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from holdfast.functions.time import seconds_between, utc_date, utc_hour
 from holdfast.operators.positions import prior_max
-from holdfast.operators.records import flatten, one_per_seq, status_is
+from holdfast.operators.records import flatten, new_orders, one_per_seq, status_is
 from holdfast.operators.state import latest_records
 from holdfast.schemas import CONFIRMED, NEW, OUTCOME_STATUSES
 from holdfast.sources.tables import load
@@ -247,6 +247,50 @@ def approx_top_customers(spark: SparkSession, tables_dir: str, share: float = 0.
     return counts.filter(F.col("approx_orders") >= total * F.lit(share))
 
 
+def underpriced_orders(spark: SparkSession, tables_dir: str, below: float = 0.5) -> DataFrame:
+    """Orders whose unit price is less than ``below`` times the median of their product.
+
+    Clients send the price themselves.  The median counts equal prices together, so a product with very many
+    orders needs no more room than its different prices.
+    """
+    orders = new_orders(load(spark, tables_dir, "order_log")).filter(
+        F.col("product_id").isNotNull() & (F.col("product_count") > 0)).select(
+        "seq", "key", "customer_id", "product_id", "product_count", F.coalesce("price", F.lit(0)).alias("price"))
+    unit = F.col("price") / F.col("product_count")
+    usual = orders.groupBy("product_id").agg(
+        F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY price / product_count)").alias("usual_price")
+    ).filter("usual_price > 0")
+    return orders.join(usual, "product_id").filter(unit < below * F.col("usual_price")).select(
+        "seq", "key", "customer_id", "product_id", "product_count", "price", "usual_price",
+        (F.col("usual_price") * F.col("product_count") - F.col("price")).alias("shortfall"))
+
+
+def also_ordered(spark: SparkSession, tables_dir: str, least_common: int = 3, best: int = 10) -> DataFrame:
+    """For each product, the products that share most of its customers.
+
+    Similarity is the share of customers who ordered both among those who ordered either.  Each pair of
+    products is counted once, from the smaller id, and the counts are combined before they are exchanged.
+    """
+    log = load(spark, tables_dir, "order_log").filter(
+        status_is(NEW) & F.col("value.customer_id").isNotNull() & F.col("value.product_id").isNotNull())
+    bought = log.select("value.customer_id", "value.product_id").distinct()
+    size = bought.groupBy("product_id").agg(F.count(F.lit(1)).alias("customers"))
+    other = bought.select("customer_id", F.col("product_id").alias("other_product_id"))
+    pairs = bought.join(other, "customer_id").filter("product_id < other_product_id").groupBy(
+        "product_id", "other_product_id").agg(F.count(F.lit(1)).alias("common_customers")).filter(
+        F.col("common_customers") >= least_common)
+    either = F.col("customers") + F.col("other_customers") - F.col("common_customers")
+    rated = pairs.join(size, "product_id").join(
+        size.select(F.col("product_id").alias("other_product_id"), F.col("customers").alias("other_customers")),
+        "other_product_id").withColumn("similarity", F.col("common_customers") / either)
+    side = lambda a, b: F.struct(F.col(a).alias("product_id"), F.col(b).alias("other_product_id"))
+    both = rated.select(F.explode(F.array(side("product_id", "other_product_id"), side("other_product_id", "product_id")))
+                        .alias("p"), "common_customers", "similarity")
+    order = Window.partitionBy("p.product_id").orderBy(F.desc("similarity"), "p.other_product_id")
+    return both.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= best).select(
+        "p.product_id", "rank", "p.other_product_id", "common_customers", "similarity")
+
+
 # Reference SQL (DuckDB dialect, tables as views under their own names) stating
 # what the reports above return; the test suite compares each job with it.
 
@@ -374,3 +418,30 @@ SELECT key, "value".customer_id AS customer_id, "value".product_id AS product_id
 FROM latest
 WHERE "value".status = 'NEW' AND ts < (SELECT max(ts) FROM order_log) - INTERVAL 1 HOUR
 """
+
+UNDERPRICED_ORDERS_SQL = """
+WITH o AS (SELECT DISTINCT seq, key, "value".customer_id AS customer_id, "value".product_id AS product_id,
+                  "value".product_count AS product_count, coalesce("value".price, 0) AS price
+           FROM order_log WHERE key IS NOT NULL AND "value".status = 'NEW' AND "value".product_id IS NOT NULL
+                            AND "value".product_count > 0),
+     r AS (SELECT product_id, price / product_count AS unit,
+                  row_number() OVER (PARTITION BY product_id ORDER BY price / product_count) AS place,
+                  count(*) OVER (PARTITION BY product_id) AS orders FROM o),
+     u AS (SELECT product_id, unit AS usual_price FROM r WHERE place = (orders + 1) // 2 AND unit > 0)
+SELECT seq, key, customer_id, product_id, product_count, price, usual_price,
+       usual_price * product_count - price AS shortfall
+FROM o JOIN u USING (product_id) WHERE price / product_count < usual_price / 2
+"""
+
+ALSO_ORDERED_SQL = """
+WITH b AS (SELECT DISTINCT "value".customer_id AS c, "value".product_id AS p FROM order_log
+           WHERE "value".status = 'NEW' AND "value".customer_id IS NOT NULL AND "value".product_id IS NOT NULL),
+     n AS (SELECT p, count(*) AS n FROM b GROUP BY p),
+     j AS (SELECT x.p, y.p AS q, count(*) AS common FROM b x JOIN b y ON x.c = y.c AND x.p <> y.p
+           GROUP BY ALL HAVING count(*) >= 3),
+     s AS (SELECT j.p, q, common, common / (a.n + z.n - common) AS similarity
+           FROM j JOIN n a ON a.p = j.p JOIN n z ON z.p = q)
+SELECT p AS product_id, row_number() OVER (PARTITION BY p ORDER BY similarity DESC, q) AS rank,
+       q AS other_product_id, common AS common_customers, similarity
+FROM s QUALIFY rank <= 10
+"""

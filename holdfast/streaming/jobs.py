@@ -209,32 +209,29 @@ def _latest_table(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def start_latest_orders(spark: SparkSession, tables_dir: str, out_dir: str, max_files: int | None = None) -> None:
-    """Greatest-seq record per key kept as streaming state; changed keys upserted each batch.
+    """Keep the greatest-seq record of each key as the stream's state, delete markers included.
 
-    The state table keeps delete markers (null value) so that a late copy of
-    an older record cannot bring a deleted key back.
+    The state is the table: a batch changes the keys it touches, and nothing else is written.  A marker stays,
+    so that a late copy of an older record cannot bring a deleted key back.
     """
     log = read_stream(spark, tables_dir, "order_log", max_files).filter(F.col("key").isNotNull())
-    latest = log.groupBy("key").agg(F.max(F.struct("seq", "ts", "value")).alias("r")).select(
-        "key", F.col("r.seq").alias("seq"), F.col("r.ts").alias("ts"), F.col("r.value").alias("value")
-    )
-
-    def each_batch(batch: DataFrame, batch_id: int) -> None:
-        upsert_version(batch, f"{out_dir}/state", batch_id, ["key"])
-
-    run_until_done(latest.writeStream.outputMode("update").foreachBatch(each_batch), out_dir)
+    latest = log.groupBy("key").agg(F.max(F.struct("seq", "value")).alias("last"))
+    run_until_done(latest.writeStream.outputMode("update").format("noop"), out_dir)
 
 
-def current_orders(state: DataFrame) -> DataFrame:
-    """The queryable view of a state table: live keys with their order fields."""
-    return state.filter(F.col("value").isNotNull()).select("key", *[F.col("value")[f].alias(f) for f in ORDER_FIELDS])
+def current_orders(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Every order's current row, read from the state that :func:`start_latest_orders` keeps in ``out_dir``."""
+    state = spark.read.format("statestore").load(f"{out_dir}/checkpoint")
+    last = F.col("value")[state.schema["value"].dataType[0].name]
+    return state.select("key.key", last["value"].alias("order")).filter("order is not null").select(
+        "key", *[F.col("order")[f].alias(f) for f in ORDER_FIELDS])
 
 
 def stream_latest_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each order's latest state, kept current over the orders stream."""
     out = _fresh_dir(spark, "latest_orders")
     start_latest_orders(spark, tables_dir, out)
-    return current_orders(_latest_table(spark, f"{out}/state"))
+    return current_orders(spark, out)
 
 
 def start_validate_order_log(spark: SparkSession, tables_dir: str, out_dir: str,

@@ -8,7 +8,7 @@ import pytest
 
 from conftest import tables
 from helpers import duck_rows, rows_of
-from holdfast.plans import cross_checks as C, saga_jobs
+from holdfast.plans import cross_checks as C, order_reports, saga_jobs
 from holdfast.plans.reply_reports import replies_outside_window
 from holdfast.schemas import BROKER_SCHEMA, LOG_SCHEMA
 from holdfast.streaming import jobs as S
@@ -38,6 +38,31 @@ def test_reports_match_their_sql(spark, monkeypatch, job, sql, stretch):
     assert rows_of(got) == duck_rows(tables("odd"), sql, got.columns)
 
 
+@pytest.mark.parametrize("job, sql", [(order_reports.underpriced_orders, order_reports.UNDERPRICED_ORDERS_SQL),
+                                      (order_reports.also_ordered, order_reports.ALSO_ORDERED_SQL)])
+def test_product_reports_match_their_sql(spark, job, sql):
+    got = job(spark, tables("sf0.01"))
+    assert rows_of(got) == duck_rows(tables("sf0.01"), sql, got.columns) != []
+
+
+def test_services_are_compared_reply_by_reply(spark, tmp_path):
+    write_logs(
+        spark, str(tmp_path), order_log=[record(k, 0, seq, "NEW") for seq, k in enumerate((1, 1, 2, 3))],
+        payment_replies=[record(1, 0, 1, "ACCEPT", "payment"), record(1, 0, 2, "ACCEPT", price=6),
+                         record(2, 0, 3, "ACCEPT", "payment"), record(9, 0, 4, None)],
+        stock_replies=[record(k, 0, seq, "ACCEPT") for seq, k in enumerate((1, 1, 2, 3))])
+    for name, rows in (("customer", [(1, "a", 11, 0)]), ("product", [(2, "b", 9, 0)])):
+        spark.createDataFrame(rows, "id long, name string, available long, reserved long").write.parquet(
+            f"{tmp_path}/{name}_accounts.parquet")
+    rows = rows_of(C.compare_services(spark, str(tmp_path)))
+    assert [r for r in rows if r[0] == "payment"] == sorted([
+        ("payment", 1, 1, "ACCEPT", "ACCEPT", (), "agrees"),
+        ("payment", 1, 2, "ACCEPT", "ACCEPT", ("price", "source"), "differs"),
+        ("payment", 2, 1, "REJECT", "ACCEPT", ("status",), "differs"),
+        ("payment", 3, 1, "REJECT", None, None, "missing"), ("payment", 9, 1, None, None, None, "unexpected")], key=repr)
+    assert {r[-1] for r in rows if r[0] == "stock"} == {"agrees"}
+
+
 def test_late_orders_are_those_outside_the_window(spark):
     outside = sum(r.outside for r in C.reply_lag_by_hour(spark, tables("odd")).collect())
     assert outside == replies_outside_window(spark, tables("odd")).count()

@@ -71,10 +71,11 @@ def test_latest_orders_restart(spark):
     d, add_rest = staged(spark, ["order_log"])
     out = tempfile.mkdtemp(prefix="holdfast-stream-")
     S.start_latest_orders(spark, d, out, max_files=1)
+    half = S.current_orders(spark, out).count()
     add_rest()
     S.start_latest_orders(spark, d, out, max_files=1)
-    got = S.current_orders(S._latest_table(spark, f"{out}/state"))
-    assert rows_of(got) == rows_of(log_jobs.latest_orders(spark, SRC))
+    got = S.current_orders(spark, out)
+    assert rows_of(got) == rows_of(log_jobs.latest_orders(spark, SRC)) and 0 < half < got.count()
 
 
 def test_validate_restart(spark):
