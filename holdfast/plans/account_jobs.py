@@ -62,54 +62,52 @@ def unknown_accounts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _settle(spark, tables_dir, side, kind, compensation="holder"):
+    """Balances after all commits or releases of one side; records that name no account to settle are set aside."""
     table, id_col, amount = SIDES[side]
-    log = load(spark, tables_dir, "order_log")
     accounts = load(spark, tables_dir, table)
-    if kind == "commit":
-        recs = one_per_seq(log.filter(F.col("value").isNotNull() & status_is(CONFIRMED)))
-        set_aside = None
-    else:
-        rb = log.filter(F.col("value").isNotNull() & status_is(ROLLBACK))
-        set_aside = flatten(one_per_seq(rb.filter(F.col("value.source").isNull())))
-        recs = one_per_seq(rb.filter(F.col("value.source").isNotNull() & releases_on(side, F.col("value.source"),
-                                                                                      compensation)))
-    sums = flatten(recs).groupBy(F.col(id_col).alias("id")).agg(
+    log = load(spark, tables_dir, "order_log").filter(
+        F.col("value").isNotNull() & status_is(CONFIRMED if kind == "commit" else ROLLBACK))
+    source = F.col("value.source")
+    if kind == "release":
+        log = log.filter(source.isNull() | releases_on(side, source, compensation))
+    records = flatten(one_per_seq(log))
+    no_source = F.col("source").isNull() if kind == "release" else F.lit(False)
+    unknown = records.join(accounts.select(F.col("id").alias(id_col)), id_col, "left_anti").select(
+        *records.columns, F.when(no_source, "null_source").otherwise("unknown_account").alias("reason"))
+    sourceless = records.filter(no_source).join(accounts.select(F.col("id").alias(id_col)), id_col, "left_semi").select(
+        *records.columns, F.lit("null_source").alias("reason"))
+    write_version(unknown.unionByName(sourceless), f"{kind}_{side}/set_aside")
+    sums = records.filter(~no_source).groupBy(F.col(id_col).alias("id")).agg(
         F.count(F.lit(1)).alias("n"), F.sum(F.col(amount).cast("long")).alias("amt")
     )
     j = accounts.join(sums, "id", "left")
     n = F.coalesce(F.col("n"), F.lit(0))
     amt = F.coalesce(F.col("amt"), F.lit(0)).cast("long")
     if kind == "commit":
-        out = j.select("id", "available", (F.col("reserved") - amt).alias("reserved"),
-                       n.alias("confirmed_records"), amt.alias("confirmed_amount"))
-    else:
-        out = j.select("id", (F.col("available") + amt).alias("available"), (F.col("reserved") - amt).alias("reserved"),
-                       n.alias("released_records"), amt.alias("released_amount"))
-    return out, set_aside
+        return j.select("id", "available", (F.col("reserved") - amt).alias("reserved"),
+                        n.alias("confirmed_records"), amt.alias("confirmed_amount"))
+    return j.select("id", (F.col("available") + amt).alias("available"), (F.col("reserved") - amt).alias("reserved"),
+                    n.alias("released_records"), amt.alias("released_amount"))
 
 
 def commit_payment(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Customer balances after CONFIRMED records lower their reserved funds."""
-    return _settle(spark, tables_dir, "payment", "commit")[0]
+    return _settle(spark, tables_dir, "payment", "commit")
 
 
 def commit_stock(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Product balances after CONFIRMED records lower their reserved stock."""
-    return _settle(spark, tables_dir, "stock", "commit")[0]
+    return _settle(spark, tables_dir, "stock", "commit")
 
 
 def release_payment(spark: SparkSession, tables_dir: str, compensation: str = "holder") -> DataFrame:
     """Customer balances after rollbacks the funds side did not reject are released."""
-    out, set_aside = _settle(spark, tables_dir, "payment", "release", compensation)
-    write_version(set_aside, "release_payment/set_aside")
-    return out
+    return _settle(spark, tables_dir, "payment", "release", compensation)
 
 
 def release_stock(spark: SparkSession, tables_dir: str, compensation: str = "holder") -> DataFrame:
     """Product balances after rollbacks the stock side did not reject are released."""
-    out, set_aside = _settle(spark, tables_dir, "stock", "release", compensation)
-    write_version(set_aside, "release_stock/set_aside")
-    return out
+    return _settle(spark, tables_dir, "stock", "release", compensation)
 
 
 def apply_saves(accounts: DataFrame, saves: DataFrame) -> DataFrame:

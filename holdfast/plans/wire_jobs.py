@@ -29,7 +29,10 @@ def encode_order_log(spark: SparkSession, tables_dir: str, with_header: bool = F
 
 
 def export_latest_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The current state of every order as broker records, written as the latest export."""
+    """The current state of every order as broker records.
+
+    The export replaces the one before: readers take ``latest_version(spark, "exports/latest_orders")``.
+    """
     state = latest_orders(load(spark, tables_dir, "order_log"))
     records = encode_orders(state).select("key", "value")
     path = write_version(records, "exports/latest_orders")

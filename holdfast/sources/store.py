@@ -14,7 +14,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from holdfast.session import new_version_dir
+from holdfast.session import new_version_dir, storage_root
 
 
 def _fs(spark: SparkSession, path: str):
@@ -35,6 +35,15 @@ def write_version(df: DataFrame, name: str) -> str:
     return path
 
 
+def latest_version(spark: SparkSession, name: str) -> str | None:
+    """The folder of the newest complete version of the named output; it replaces all earlier ones."""
+    folder = f"{storage_root(spark)}/{name}"
+    fs, p = _fs(spark, folder)
+    found = sorted(s.getPath().getName() for s in fs.listStatus(p)) if fs.exists(p) else []
+    complete = [v for v in found if v.startswith("v") and path_exists(spark, f"{folder}/{v}/_SUCCESS")]
+    return f"{folder}/{complete[-1]}" if complete else None
+
+
 def materialize(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` as a new version and read it back: a plan with no lineage behind it.
 
