@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from holdfast.operators import ledger as L
 from holdfast.operators.records import flatten, one_per_seq
 from holdfast.operators.services import (
-    PAYLOAD, PAYMENT, SIDES, STOCK, Side, confirmed_amounts, listener_events, replies_of, unknown_of,
+    PAYLOAD, PAYMENT, STOCK, Side, confirmed_amounts, listener_events, replies_of, unknown_of,
 )
 from holdfast.plans.appends import append_orders, log_reader
 from holdfast.schemas import NEW

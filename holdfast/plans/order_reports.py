@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from holdfast.functions.time import seconds_between, utc_date, utc_hour
 from holdfast.operators.positions import prior_max
-from holdfast.operators.records import flatten, new_orders, one_per_seq, status_is
+from holdfast.operators.records import new_orders, one_per_seq, status_is
 from holdfast.operators.state import latest_records
 from holdfast.schemas import CONFIRMED, NEW, OUTCOME_STATUSES
 from holdfast.sources.tables import load
