@@ -22,7 +22,9 @@ PATTERNS = {
 }
 #: Cheaper patterns with the same matches once the short ones are left out.
 LONG_ONLY = {"hex": r"(?<![0-9a-f])[0-9a-f]{24,}+"}
-CANDIDATE = r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}+"
+CANDIDATE = r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*+[0-9])[A-Za-z0-9+/_=-]{12,}+"
+#: Shorter strings say less, so the ratio asked of them grows in proportion.
+FULL_LENGTH = 20
 WORD = r"[A-Za-z0-9+/_=-]{8,}+"
 ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-"
 #: Array elements summed one by one; longer arrays are summed in blocks first.
@@ -122,17 +124,18 @@ def likelihood_ratio(token: Column, table: list[float]) -> Column:
     return F.aggregate(F.split(token, ""), start, step, lambda s: s["sum"]) / (F.length(token) - 1)
 
 
-def _random_strings(docs: DataFrame, table: list[float], threshold: float) -> DataFrame:
-    """Add ``random``: long strings with letters and digits that look like secrets."""
-    mixed = lambda text: text.rlike("[0-9]") & text.rlike("[A-Za-z]") & (likelihood_ratio(text, table) > threshold)
-    return _matches(docs, "random", CANDIDATE, mixed)
+def _looks_random(table: list[float], threshold: float):
+    """Whether a string with letters and digits looks like a secret."""
+    asked = lambda text: threshold * F.greatest(F.lit(1.0), FULL_LENGTH / F.length(text))
+    return lambda text: text.rlike("[A-Za-z]") & (likelihood_ratio(text, table) > asked(text))
 
 
 def find_secrets(docs: DataFrame, table: list[float], threshold: float = 0.5, id_col: str = "doc_id",
                  text_col: str = "text") -> DataFrame:
     """Find secrets in every whole text.
 
-    ``table`` comes from ``train``.  Returns one row per input row: the id
+    ``table`` comes from ``train``; ``threshold`` is the least mean ratio of
+    strings of 20 characters or more, and shorter ones need more.  Returns one row per input row: the id
     column; ``n_assign``, ``n_access`` and ``n_hex``, the matches of the known
     patterns; ``base_sha256`` over their spans; ``spans``, all spans including
     ``random`` ones that meet no known secret, as ``kind:start:end`` in code
@@ -141,7 +144,7 @@ def find_secrets(docs: DataFrame, table: list[float], threshold: float = 0.5, id
     stay; other columns are not read.
     """
     body = docs.select(F.col(id_col).alias("id"), F.coalesce(text_col, F.lit("")).alias("body"))
-    found = _random_strings(_known_secrets(body), table, threshold)
+    found = _matches(_known_secrets(body), "random", CANDIDATE, _looks_random(table, threshold))
     place = lambda kind, order: F.transform(kind, lambda s: F.struct(
         s["start"].alias("start"), F.lit(order).alias("order"), s["end"].alias("end"), F.lit(kind).alias("kind")))
     known = F.array_sort(F.concat(*[place(kind, k) for k, kind in enumerate(PATTERNS)]))
@@ -164,7 +167,7 @@ def mask_secrets(docs: DataFrame, table: list[float], threshold: float = 0.5, te
     """Replace every secret in ``text_col`` by ``mask``; other columns, null texts and all rows stay."""
     text = F.col(text_col)
     kinds = {kind: (LONG_ONLY.get(kind, pattern), _long_enough(kind)) for kind, (pattern, _, _) in PATTERNS.items()}
-    kinds["random"] = (CANDIDATE, lambda t: t.rlike("[0-9]") & t.rlike("[A-Za-z]") & (likelihood_ratio(t, table) > threshold))
+    kinds["random"] = (CANDIDATE, _looks_random(table, threshold))
     out = docs
     for pattern, keep in kinds.values():
         matches = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))

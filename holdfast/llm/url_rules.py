@@ -1,8 +1,9 @@
 """Allow and block rules for URLs, matched by joins on hashed expressions.
 
 A rule names a host and a path prefix.  Every URL is expanded into the
-expressions that could match it: each suffix of its host, joined with each
-prefix of its path whose length some rule path has.  Expressions and rules
+expressions that could match it: each suffix of its host with as many labels as
+some rule's host, joined with each prefix of its path as long as some rule's
+path.  Expressions and rules
 meet on the first four bytes of their digest; the full digest then confirms
 the match, and the longest rule wins.
 """
@@ -26,12 +27,8 @@ def path_of(url: Column) -> Column:
     return F.coalesce(F.regexp_extract(url, r"(?s)^.*?://[^/?#]*([^?#]*)", 1), F.lit(""))
 
 
-def _host_suffixes(host: Column) -> Column:
-    labels = F.split(host, r"\.", -1)
-    return F.transform(
-        F.sequence(F.lit(1), F.size(labels)),
-        lambda i: F.concat_ws(".", F.slice(labels, i, F.size(labels))),
-    )
+def _labels(host: Column) -> Column:
+    return F.split(host, r"\.", -1)
 
 
 def _digest(host: Column, path: Column) -> Column:
@@ -55,13 +52,16 @@ def judge(pages: DataFrame, rules: DataFrame, default: str = "allow", url_col: s
         .withColumn("full", _digest(F.col("rule_host"), F.col("rule_path")))
         .withColumn("short", F.substring("full", 1, 8))
     )
-    # One row: the distinct lengths of rule paths, at most as many as the longest path has characters.
-    lengths = known.agg(F.array_sort(F.collect_set(F.length("rule_path"))).alias("lengths"))
+    # One row: the distinct lengths of rule hosts, in labels, and of rule paths, in characters.
+    lengths = known.agg(F.collect_set(F.size(_labels(F.col("rule_host")))).alias("depths"),
+                        F.collect_set(F.length("rule_path")).alias("lengths"))
     urls = pages.select(F.col(url_col).alias("url")).filter(F.col("url").contains("://")).distinct()
     split = urls.select("url", host_of(F.col("url")).alias("host"), path_of(F.col("url")).alias("path"))
     expressions = (
         split.join(F.broadcast(lengths))
-        .withColumn("suffix", F.explode(_host_suffixes(F.col("host"))))
+        .withColumn("labels", _labels(F.col("host")))
+        .withColumn("depth", F.explode(F.filter("depths", lambda n: n <= F.size("labels"))))
+        .withColumn("suffix", F.array_join(F.slice("labels", -F.col("depth"), F.col("depth")), "."))
         .withColumn("length", F.explode(F.filter("lengths", lambda n: n <= F.length("path"))))
         .select("url", _digest(F.col("suffix"), F.expr("substring(path, 1, length)")).alias("digest"))
     )

@@ -9,6 +9,7 @@ the total length and undoes the chunks.
 from __future__ import annotations
 
 import base64
+import datetime as dt
 import hashlib
 import uuid
 import zlib
@@ -58,13 +59,17 @@ def _header(value: str | None) -> str | None:
     return None if value is None else value.replace("\r", "%0D").replace("\n", "%0A")
 
 
-def records_of(page: int | None, url: str | None, payload: bytes, first: int | None, segment_bytes: int) -> Iterator[bytes]:
-    """The records of one page, without the blank lines that end them; ``first`` is the page whose payload it repeats."""
-    own = {"WARC-Record-ID": f"<urn:uuid:{uuid.uuid4()}>", "WARC-Target-URI": _header(url), "Page-Id": page,
+def records_of(page: int | None, url: str | None, payload: bytes, first: int | None, first_url: str | None, date: str,
+               segment_bytes: int) -> Iterator[bytes]:
+    """The records of one page, without the blank lines that end them.
+
+    ``first`` and ``first_url`` name the page whose payload it repeats, archived on the same ``date``.
+    """
+    own = {"WARC-Record-ID": f"<urn:uuid:{uuid.uuid4()}>", "WARC-Date": date, "WARC-Target-URI": _header(url), "Page-Id": page,
            "WARC-Payload-Digest": f"sha1:{payload_digest(payload)}", "Content-Type": "application/http; msgtype=response"}
     if first is not None:
         yield _record({"WARC-Type": "revisit", "WARC-Profile": "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest",
-                       "Refers-To-Page-Id": first, **own}, HTTP_HEAD + b"Content-Length: %d\r\n\r\n" % len(payload))
+                       "WARC-Refers-To-Target-URI": _header(first_url), "WARC-Refers-To-Date": date, "Refers-To-Page-Id": first, **own}, HTTP_HEAD + b"Content-Length: %d\r\n\r\n" % len(payload))
         return
     block = HTTP_HEAD + b"Transfer-Encoding: chunked\r\n\r\n" + to_chunks(payload)
     parts = [block[at : at + segment_bytes] for at in range(0, len(block), segment_bytes)]
@@ -74,32 +79,35 @@ def records_of(page: int | None, url: str | None, payload: bytes, first: int | N
     yield _record({"WARC-Type": "response", "WARC-Segment-Number": 1, **own}, parts[0])
     for number, part in enumerate(parts[1:], 2):
         yield _record({
-            "WARC-Type": "continuation", "WARC-Record-ID": f"<urn:uuid:{uuid.uuid4()}>", "WARC-Segment-Number": number,
+            "WARC-Type": "continuation", "WARC-Record-ID": f"<urn:uuid:{uuid.uuid4()}>", "WARC-Date": date, "WARC-Segment-Number": number,
             "WARC-Segment-Origin-ID": own["WARC-Record-ID"], "WARC-Target-URI": own["WARC-Target-URI"],
             "WARC-Segment-Total-Length": len(block) if number == len(parts) else None}, part)
 
 
 def write_archive(pages: DataFrame, path: str, smallest_revisit: int = 0, segment_bytes: int = 32 << 10,
-                  id_col: str = "page_id", url_col: str = "url", payload_col: str = "html") -> None:
+                  id_col: str = "page_id", url_col: str = "url", payload_col: str = "html", date: dt.datetime | None = None) -> None:
     """Write one response or revisit per row of ``pages`` as gzipped WARC files under ``path``.
 
     Of rows with equal payloads of at least ``smallest_revisit`` bytes, that
     with the smallest id is a response and the others revisit it.  A null
     payload counts as empty.  Rows that repeat both id and payload are all
     responses; so is a row with a null id when no equal payload has one.
+    All records carry ``date``, a time with its zone, which defaults to now.
     """
+    written = (date or dt.datetime.now(dt.timezone.utc)).astimezone(dt.timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
     payload = F.coalesce(F.col(payload_col).cast("binary"), F.lit(b""))
     rows = pages.select(F.col(id_col).alias("page"), F.col(url_col).alias("url"), payload.alias("payload"))
     rows = rows.withColumn("digest", F.sha1("payload"))
-    firsts = rows.filter(F.octet_length("payload") >= smallest_revisit).groupBy("digest").agg(F.min("page").alias("first"))
+    firsts = rows.filter(F.octet_length("payload") >= smallest_revisit).groupBy("digest").agg(
+        F.min("page").alias("first"), F.min_by("url", "page").alias("first_url"))
     ready = rows.join(firsts, "digest", "left").select(
-        "page", "url", "payload", F.when(~F.col("first").eqNullSafe(F.col("page")), F.col("first")).alias("first"))
+        "page", "url", "payload", F.when(~F.col("first").eqNullSafe(F.col("page")), F.col("first")).alias("first"), "first_url")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             held, size = [], 0
             for row in zip(*batch.columns):
-                for record in records_of(*(x.as_py() for x in row), segment_bytes):
+                for record in records_of(*(x.as_py() for x in row), written, segment_bytes):
                     # The writer ends each line, that is each record, with two line ends; its own end takes the place of these.
                     held.append(record)
                     size += len(record)

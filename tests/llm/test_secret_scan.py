@@ -69,3 +69,9 @@ def test_running_totals(spark):
     df = spark.createDataFrame([(x,) for x in lists], "sizes array<int>")
     for r in df.select("sizes", secret_scan.running_totals(F.col("sizes")).alias("before")).collect():
         assert r.before == [sum(r.sizes[:i]) for i in range(len(r.sizes))]
+
+
+def test_shorter_strings_need_a_higher_ratio(spark, table):
+    texts = ["key Zk3vQ9xT7bW2mLp8 here", "the stock_report_12 and window_table2 here", "Zk3vQ9xT7 is short"]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {r.doc_id: r.spans for r in secret_scan.find_secrets(df, table).collect()} == {0: "random:4:20", 1: "", 2: ""}

@@ -42,3 +42,8 @@ def test_no_rules_and_no_pages(spark):
     page = spark.createDataFrame([(1, "http://a.com/")], "page_id long, url string")
     assert url_rules.judge(page, none, "block").first().verdict == "block"
     assert url_rules.judge(page.limit(0), none).count() == 0
+
+
+def test_hosts_of_very_many_labels(spark):
+    page = spark.createDataFrame([(1, "http://" + "a." * 40_000 + "net/es/")], "page_id long, url string")
+    assert url_rules.judge(page, spark.createDataFrame([("block", "net", "/es/")], url_rules.RULE_SCHEMA)).first().rule == "net/es/"

@@ -1,6 +1,7 @@
 """Web archives written and read back."""
 
 import base64
+import datetime as dt
 import hashlib
 
 from holdfast.llm import web_archive
@@ -33,10 +34,23 @@ def test_small_payloads_are_never_revisits(spark):
 
 
 def test_a_missing_segment_is_noticed(spark):
-    records = list(web_archive.records_of(9, "u", b"x" * 9000, None, 4000))
+    records = list(web_archive.records_of(9, "u", b"x" * 9000, None, None, "2026-01-02T03:04:05Z", 4000))
     assert len(records) == 3
     path = Scratch(spark, "test").path()
     kept = spark.createDataFrame([(records[0].decode(),), (records[2].decode(),)], "value string")
     kept.coalesce(1).write.option("lineSep", "\r\n\r\n").text(path)
     (row,) = web_archive.read_archive(spark, path).collect()
     assert not row.complete and row.payload is None and row.page_id == 9
+
+
+def test_records_are_dated_and_revisits_name_their_original(spark):
+    path = Scratch(spark, "test").path()
+    date = dt.datetime(2026, 1, 2, 4, 4, 5, tzinfo=dt.timezone(dt.timedelta(hours=1)))
+    pages = spark.createDataFrame([(1, "http://a/", "same"), (2, "http://b/", "same"), (3, "http://c/", "y" * 9000)],
+                                  "page_id long, url string, html string")
+    web_archive.write_archive(pages, path, segment_bytes=4000, date=date)
+    files = spark.read.format("binaryFile").load(path).collect()
+    headers = [h for f in files for h, _ in web_archive.parse_records(web_archive._unzipped(f.content))]
+    assert len(headers) == 5 and {h["warc-date"] for h in headers} == {"2026-01-02T03:04:05Z"}
+    (revisit,) = (h for h in headers if h["warc-type"] == "revisit")
+    assert (revisit["warc-refers-to-target-uri"], revisit["warc-refers-to-date"]) == ("http://a/", "2026-01-02T03:04:05Z")
