@@ -1,9 +1,10 @@
 """Removal of repeated passages: every byte that an earlier document already has.
 
-A passage is a string of ``length`` bytes.  In the order of their suffixes,
-equal passages stand side by side, so the previous and next smaller positions
-of a suffix tell whether an earlier document holds its passage too.  Three
-steps keep that order small and spread out:
+A passage is a string of ``length`` bytes.  In suffix order, the text that an
+earlier document shares most of with a suffix stands at the previous or next
+position with a smaller document.  The longer of both common prefixes is the
+longest previous factor, and where it reaches ``length`` the passage is a later
+copy.  Three steps keep that order small and spread out:
 
 1. Each window of ``length`` bytes is keyed by the least hash among the seed
    strings in it.  Neighbouring windows mostly share a key, and equal windows
@@ -218,10 +219,12 @@ def _offer_keys(length: int, buckets: int):
 
 
 def _answer_keys(table: pa.Table) -> pa.Table:
-    """The keys that more than one document has, for each document waiting for an answer."""
+    """The keys that more than one document has, one row for each of them and each document waiting for an answer."""
     settled = table.column("settled").to_numpy()
     doc_cells, key_cells = table.column("doc").to_pylist(), table.column("key").to_pylist()
-    out = [(doc_cells[i], key_cells[i]) for i in np.flatnonzero(settled)]
+    known = np.flatnonzero(settled)
+    keys = [np.frombuffer(key_cells[i], np.uint32) for i in known]
+    docs = [np.repeat(np.frombuffer(doc_cells[i], np.int64), len(k)) for i, k in zip(known, keys)]
     asked = np.flatnonzero(~settled)
     if len(asked):
         doc = np.concatenate([np.cumsum(np.frombuffer(expand(doc_cells[i]), np.int64)) for i in asked])
@@ -229,14 +232,10 @@ def _answer_keys(table: pa.Table) -> pa.Table:
         order = np.argsort(key, kind="stable")
         doc, key = doc[order], key[order]
         first, end = runs(key)
-        size = end - first
-        common = np.repeat((size > 1), size) & (doc != NOBODY)
-        doc, key = doc[common], key[common]
-        order = np.argsort(doc, kind="stable")
-        doc, key = doc[order], key[order]
-        out += [(doc[a : a + 1].tobytes(), key[a:b].tobytes()) for a, b in _groups(doc)]
-    ids = np.frombuffer(b"".join(d for d, _ in out), np.int64)
-    return pa.table({"doc_id": pa.array(ids, pa.int64()), "keys": pa.array([k for _, k in out], pa.binary())})
+        common = np.repeat(end - first > 1, end - first) & (doc != NOBODY)
+        docs.append(doc[common])
+        keys.append(key[common])
+    return pa.table({"doc_id": np.concatenate(docs), "key": np.concatenate(keys).view(np.int32)})
 
 
 STRETCH_SCHEMA = "bucket long, settled boolean, doc binary, start binary, size binary, data binary"
@@ -269,13 +268,11 @@ def _offer_stretches(length: int, buckets: int):
     def offer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first, again, settled, held = {}, [], [], 0
         for batch in batches:
-            answers = batch.column(2).to_pylist()
-            asked = [i for i, x in enumerate(answers) if x]
+            answers, ends = batch.column(2).values.to_numpy().view(np.uint32), batch.column(2).offsets.to_pylist()
             ids = batch.column(0).to_pylist()
-            part = batch.take(pa.array(asked, pa.int64()))
-            for row, text, key, start, end in _packed_runs(part, length):
-                shared = np.isin(short(key), np.frombuffer(b"".join(answers[asked[row]]), np.uint32))
-                doc = ids[asked[row]]
+            for row, text, key, start, end in _packed_runs(batch, length):
+                shared = np.isin(short(key), answers[ends[row] : ends[row + 1]])
+                doc = ids[row]
                 whole = text.tobytes()
                 where = _bucket(key[shared], buckets).tolist()
                 for b, s, e in zip(where, start[shared].tolist(), end[shared].tolist()):
@@ -309,7 +306,7 @@ def earlier_copies(data: np.ndarray, starts: np.ndarray, docs: np.ndarray, lengt
     """
     parts = len(starts) // ORDERED_WINDOWS + 1
     if parts == 1:
-        return _copied(data, starts, docs, length)
+        return previous_factors(data, starts, docs, length, length) == length
     head = np.zeros(len(starts), np.uint64)
     for k in range(min(8, length)):
         head = (head << np.uint64(8)) | data[starts + k]
@@ -318,17 +315,14 @@ def earlier_copies(data: np.ndarray, starts: np.ndarray, docs: np.ndarray, lengt
     for k in range(parts):
         own = np.flatnonzero(part == k)
         if len(own):
-            copied[own] = _copied(data, starts[own], docs[own], length)
+            copied[own] = previous_factors(data, starts[own], docs[own], length, length) == length
     return copied
 
 
-def _copied(data: np.ndarray, starts: np.ndarray, docs: np.ndarray, length: int) -> np.ndarray:
-    """``earlier_copies`` of one part.
+def previous_factors(data: np.ndarray, starts: np.ndarray, docs: np.ndarray, length: int, least: int = 1) -> np.ndarray:
+    """For each start, the most bytes (up to ``length``) that it has in common with a start of a smaller document.
 
-    The suffixes are ordered by their first ``length`` bytes and, where these
-    are equal, by document.  The longest previous factor of a suffix reaches
-    ``length`` exactly when the previous smaller position lies in its own run
-    of equal passages; as the run is ordered, its head is that position.
+    Factors of fewer than ``least`` bytes come out as 0, which saves looking for them.
     """
     window = np.lib.stride_tricks.sliding_window_view(data, length)[starts]
     # Big-endian words compare like the bytes they hold.
@@ -336,14 +330,45 @@ def _copied(data: np.ndarray, starts: np.ndarray, docs: np.ndarray, length: int)
     words[:, :length] = window
     words = words.view(">u8").astype(np.uint64)
     order = np.lexsort((docs, *(words[:, k] for k in range(words.shape[1] - 1, -1, -1))))
-    ordered = words[order]
-    head = np.ones(len(order), bool)
-    head[1:] = (ordered[1:] != ordered[:-1]).any(axis=1)
-    first = np.flatnonzero(head)
-    smallest = np.repeat(docs[order][first], np.diff(np.append(first, len(order))))
-    copied = np.empty(len(order), bool)
-    copied[order] = docs[order] > smallest
-    return copied
+    doc, prefix = docs[order], _common_prefixes(words[order], length, least)
+    found = _smaller_before(doc, np.append(0, prefix), least)
+    if least < length:
+        # Equal passages stand in the order of their documents, so the next smaller position only gives shorter factors.
+        found = np.maximum(found, _smaller_before(doc[::-1], np.append(0, prefix[::-1]), least)[::-1])
+    factors = np.empty(len(order), np.int64)
+    factors[order] = found
+    return factors
+
+
+def _common_prefixes(ordered: np.ndarray, length: int, least: int) -> np.ndarray:
+    """How many bytes each row of big-endian words has in common with the one before it; 0 if that may be below ``least``."""
+    differs = ordered[1:] != ordered[:-1]
+    apart = differs.any(axis=1)
+    prefix = np.where(apart, 0, length)
+    if least == length:
+        return prefix
+    at = np.flatnonzero(apart)
+    word = differs[at].argmax(axis=1)
+    rest = ordered[at + 1, word] ^ ordered[at, word]
+    prefix[at] = word * 8 + sum((rest < np.uint64(1 << 8 * k)).astype(np.int64) for k in range(1, 8))
+    return prefix
+
+
+def _smaller_before(doc: np.ndarray, prefix: np.ndarray, least: int) -> np.ndarray:
+    """The common prefix with the nearest position before that has a smaller document; 0 if below ``least``.
+
+    ``prefix`` holds each position's common prefix with the one before it.
+    Each position points at one before it, with only larger or equal documents
+    between, and takes over that one's pointer until it meets a smaller document.
+    """
+    prefix = np.where(prefix >= least, prefix, 0)
+    before = np.arange(-1, len(doc) - 1)
+    seeking = np.flatnonzero(prefix)
+    while len(seeking := seeking[doc[before[seeking]] >= doc[seeking]]):
+        over = before[seeking]
+        before[seeking], prefix[seeking] = before[over], np.minimum(prefix[seeking], prefix[over])
+        seeking = seeking[prefix[seeking] > 0]
+    return prefix
 
 
 def _match_stretches(length: int):
@@ -416,8 +441,8 @@ def remove_repeats(docs: DataFrame, length: int = 50, id_col: str = "doc_id", te
     dealt = source.filter("doc_id is not null").repartition("doc_id")
     keys = (
         dealt.mapInArrow(_offer_keys(length, buckets), KEY_SCHEMA)
-        .groupBy("bucket").applyInArrow(_answer_keys, "doc_id long, keys binary")
-        .groupBy("doc_id").agg(F.collect_list("keys").alias("keys"))
+        .groupBy("bucket").applyInArrow(_answer_keys, "doc_id long, key int")
+        .groupBy("doc_id").agg(F.collect_list("key").alias("keys"))
     )
     matched = (
         dealt.join(keys, "doc_id")

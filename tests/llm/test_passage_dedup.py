@@ -3,6 +3,7 @@
 import hashlib
 import random
 
+import numpy as np
 from pyspark import cloudpickle
 
 from holdfast.llm import passage_dedup
@@ -76,3 +77,15 @@ def test_empty_table_and_kept_bytes(spark):
     df = spark.createDataFrame([(1, long + " one", "k"), (2, "two " + long, "k")], "doc_id long, text string, kept string")
     rows = {r.doc_id: r.kept for r in passage_dedup.remove_repeats(df).collect()}
     assert rows[1] == (long + " one").encode() and rows[2] == b"two "
+
+
+def test_longest_previous_factors():
+    rnd = random.Random(8)
+    for least in (1, 3, 12):
+        data = np.array([rnd.choice(b"ab") for _ in range(400)] + [97] * 60, np.uint8)
+        starts = np.array(rnd.sample(range(len(data) - 12), 250))
+        docs = np.array([rnd.randint(-3, 9) for _ in starts])
+        shared = lambda a, b: next((k for k in range(12) if data[a + k] != data[b + k]), 12)
+        direct = [max((shared(a, b) for b, other in zip(starts, docs) if other < doc), default=0) for a, doc in zip(starts, docs)]
+        found = passage_dedup.previous_factors(data, starts, docs, 12, least)
+        assert found.tolist() == [n if n >= least else 0 for n in direct]
