@@ -69,3 +69,20 @@ def order_json(id_, customer_id, product_id, product_count, price, status, sourc
             source.alias("source"),
         )
     )
+
+
+def murmur2(data: Column) -> Column:
+    """The 32-bit MurmurHash2 of binary data by which producers choose a partition, its top bit set to 0."""
+    low = lambda x: x.bitwiseAND(F.lit(0xFFFFFFFF))
+    times = lambda x: low(x * 0x5BD1E995)
+    fold = lambda x, bits: x.bitwiseXOR(F.shiftright(x, bits))
+    byte = lambda at: F.coalesce(F.conv(F.hex(F.substring(data, at + 1, F.lit(1))), 16, 10).cast("long"), F.lit(0).cast("long"))
+    word = lambda at: byte(at) + byte(at + 1) * 256 + byte(at + 2) * 65536 + byte(at + 3) * 16777216
+    size = F.octet_length(data)
+    words = F.floor(size / 4).cast("int")
+    starts = F.when(words > 0, F.sequence(F.lit(0), (words - 1) * 4, F.lit(4))).otherwise(F.array().cast("array<int>"))
+    start = F.lit(0x9747B28C).bitwiseXOR(size.cast("long"))
+    body = F.aggregate(starts, start, lambda h, at: times(h).bitwiseXOR(times(fold(times(word(at)), 24))))
+    # Bytes past the end count as 0, so the rest is one more, shorter word.
+    mixed = F.when(size % 4 == 0, body).otherwise(times(body.bitwiseXOR(word(words * 4))))
+    return fold(times(fold(mixed, 13)), 15).bitwiseAND(F.lit(0x7FFFFFFF))

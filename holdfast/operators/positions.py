@@ -79,3 +79,34 @@ def prior_max(df: DataFrame, order_col: str, value_col: str, out_col: str, range
         .withColumn(out_col, F.greatest(F.col("_before"), F.max(value_col).over(w)))
         .drop(RANGE_COL, "_before")
     )
+
+
+def running_max(df: DataFrame, keys: list[str], order_col: str, value_col: str, out_col: str,
+                stretch: int = 1_000_000) -> DataFrame:
+    """Greatest ``value_col`` of the same keys up to each row's own ``order_col``.
+
+    A long key is walked in stretches of positions, each in its own task;
+    what came before a stretch is known from the stretches' own maxima.
+    """
+    parts = df.withColumn("_stretch", F.floor(F.col(order_col) / stretch))
+    earlier = Window.partitionBy(*keys).orderBy("_stretch").rowsBetween(Window.unboundedPreceding, -1)
+    before = parts.groupBy(*keys, "_stretch").agg(F.max(value_col).alias("_top")).select(
+        *keys, "_stretch", F.max("_top").over(earlier).alias("_before"))
+    within = Window.partitionBy(*keys, "_stretch").orderBy(order_col)
+    return parts.join(before, [*keys, "_stretch"]).withColumn(
+        out_col, F.greatest("_before", F.max(value_col).over(within))).drop("_stretch", "_before")
+
+
+def number_within(df: DataFrame, keys: list[str], time_col: str, order_cols: list[str], out_col: str,
+                  slot: str = "minute") -> DataFrame:
+    """Number the rows of the same keys 0, 1, 2 and so on by time, then by ``order_cols``.
+
+    Each ``slot`` of time is numbered in its own task and starts after the rows of all earlier ones.
+    """
+    parts = df.withColumn("_slot", F.date_trunc(slot, time_col))
+    earlier = Window.partitionBy(*keys).orderBy("_slot").rowsBetween(Window.unboundedPreceding, -1)
+    before = parts.groupBy(*keys, "_slot").agg(F.count(F.lit(1)).alias("_rows")).select(
+        *keys, "_slot", F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_before"))
+    within = Window.partitionBy(*keys, "_slot").orderBy(time_col, *order_cols)
+    return parts.join(before, [*keys, "_slot"]).withColumn(
+        out_col, F.col("_before") + F.row_number().over(within) - 1).drop("_slot", "_before")
