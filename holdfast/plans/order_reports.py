@@ -12,6 +12,7 @@ from holdfast.operators.positions import prior_max
 from holdfast.operators.records import new_orders, one_per_seq, status_is
 from holdfast.operators.state import latest_records
 from holdfast.schemas import CONFIRMED, NEW, OUTCOME_STATUSES
+from holdfast.sources.store import materialize
 from holdfast.sources.tables import load
 
 
@@ -268,21 +269,39 @@ def underpriced_orders(spark: SparkSession, tables_dir: str, below: float = 0.5)
 def also_ordered(spark: SparkSession, tables_dir: str, least_common: int = 3, best: int = 10) -> DataFrame:
     """For each product, the products that share most of its customers.
 
-    Similarity is the share of customers who ordered both among those who ordered either.  Each pair of
-    products is counted once, from the smaller id, and the counts are combined before they are exchanged.
+    Similarity is the share of customers who ordered both among those who ordered either.  A pair of products
+    needs ``least_common`` common customers, so one of them is not among the ``least_common - 1`` customers with
+    the most products.  Pairs are therefore formed from the other customers alone, and those few, who may have
+    ordered everything, are only added to the counts.  Each pair is counted once, from the smaller id.
     """
     log = load(spark, tables_dir, "order_log").filter(
         status_is(NEW) & F.col("value.customer_id").isNotNull() & F.col("value.product_id").isNotNull())
-    bought = log.select("value.customer_id", "value.product_id").distinct()
-    size = bought.groupBy("product_id").agg(F.count(F.lit(1)).alias("customers"))
-    other = bought.select("customer_id", F.col("product_id").alias("other_product_id"))
-    pairs = bought.join(other, "customer_id").filter("product_id < other_product_id").groupBy(
-        "product_id", "other_product_id").agg(F.count(F.lit(1)).alias("common_customers")).filter(
-        F.col("common_customers") >= least_common)
+    bought = materialize(log.select("value.customer_id", "value.product_id").distinct(), "also_ordered/bought")
+    most = bought.groupBy("customer_id").count().orderBy(F.desc("count"), "customer_id").limit(
+        min(max(least_common - 1, 0), 62)).collect()
+    few = [r.customer_id for r in most]
+    mark = F.lit(0).cast("long")
+    for i, customer in enumerate(few):  # one bit for each of them
+        mark = F.when(F.col("customer_id") == customer, F.lit(1 << i).cast("long")).otherwise(mark)
+    size = bought.groupBy("product_id").agg(F.count(F.lit(1)).alias("customers"), F.sum(mark).alias("few")).filter(
+        F.col("customers") >= least_common)
+    baskets = bought.filter(~F.col("customer_id").isin(few)).join(size.select("product_id", "few"), "product_id").groupBy(
+        "customer_id").agg(F.sort_array(F.collect_list(F.struct("product_id", "few"))).alias("basket"))
+    # A product goes to its task with the greater ones of the basket as one row, and is counted with them there.
+    greater = baskets.select(F.col("basket.product_id").alias("products"), F.posexplode("basket").alias("at", "p")).select(
+        "p.product_id", "p.few", F.slice("products", F.col("at") + 2, F.size("products")).alias("others"))
+    # Many pairs come from few bytes, so the number of tasks is set here instead of by size.
+    tasks = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    pairs = greater.filter(F.size("others") > 0).repartition(tasks, "product_id").select(
+        "product_id", "few", F.explode("others").alias("other_product_id")).groupBy(
+        "product_id", "few", "other_product_id").agg(F.count(F.lit(1)).alias("common")).filter(
+        F.col("common") + F.bit_count("few") >= least_common)
     either = F.col("customers") + F.col("other_customers") - F.col("common_customers")
-    rated = pairs.join(size, "product_id").join(
-        size.select(F.col("product_id").alias("other_product_id"), F.col("customers").alias("other_customers")),
-        "other_product_id").withColumn("similarity", F.col("common_customers") / either)
+    rated = pairs.join(size.select("product_id", "customers"), "product_id").join(
+        size.select(F.col("product_id").alias("other_product_id"), F.col("customers").alias("other_customers"),
+                    F.col("few").alias("other_few")), "other_product_id").withColumn(
+        "common_customers", F.col("common") + F.bit_count(F.col("few").bitwiseAND(F.col("other_few")))).filter(
+        F.col("common_customers") >= least_common).withColumn("similarity", F.col("common_customers") / either)
     side = lambda a, b: F.struct(F.col(a).alias("product_id"), F.col(b).alias("other_product_id"))
     both = rated.select(F.explode(F.array(side("product_id", "other_product_id"), side("other_product_id", "product_id")))
                         .alias("p"), "common_customers", "similarity")
