@@ -23,11 +23,11 @@ def _records(spark, tables_dir) -> DataFrame:
     return flatten(one_per_seq(log.filter(F.col("key").isNotNull() & F.col("value").isNotNull())))
 
 
-def replay_service(spark: SparkSession, tables_dir: str, side: Side, compensation: str = "holder"):
-    """(replayed ledger, set-aside records, opening accounts) for one service."""
+def replay_service(spark: SparkSession, tables_dir: str, side: Side, compensation: str = "holder", payload=PAYLOAD):
+    """(replayed ledger with the ``payload`` columns, set-aside records, opening accounts) for one service."""
     accounts = load(spark, tables_dir, ACCOUNT_TABLES[side.name])
     events, set_aside = listener_events(_records(spark, tables_dir), side, compensation)
-    replayed = L.replay(events, accounts, PAYLOAD)
+    replayed = L.replay(events, accounts, payload)
     return replayed, set_aside, accounts
 
 
@@ -88,9 +88,10 @@ def reserve_stock(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _closing(spark, tables_dir, compensation="holder"):
+    """Both ledgers replayed for their balances alone, so that no order fields are sorted and stored."""
     out = []
     for side in (PAYMENT, STOCK):
-        replayed, _, accounts = replay_service(spark, tables_dir, side, compensation)
+        replayed, _, accounts = replay_service(spark, tables_dir, side, compensation, payload=())
         replayed = replayed.checkpoint()
         out.append((side, replayed, accounts))
     return out

@@ -1,11 +1,11 @@
-"""Jobs whose work must not grow with the square of one customer's orders."""
+"""Jobs whose work must not grow with the square of one customer's orders, nor their memory with unused fields."""
 
 import datetime as dt
 import time
 
 from helpers import rows_of
-from holdfast.plans import order_reports
-from holdfast.schemas import LOG_SCHEMA
+from holdfast.plans import ledger_jobs, order_reports
+from holdfast.schemas import ACCOUNT_SCHEMA, LOG_SCHEMA
 from pyspark.sql import functions as F
 
 T0 = dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc)
@@ -27,3 +27,18 @@ def test_also_ordered_with_a_customer_who_ordered_everything(spark, tmp_path):
     # 5 and 6 share 1, 2 and 17 of five customers' orders; 5 and 7 share 2, 3 and 17.
     assert got == [(5, 1, 6, 3, 0.75), (5, 2, 7, 3, 0.6), (6, 1, 5, 3, 0.75), (7, 1, 5, 3, 0.6)]
     assert time.monotonic() - start < 60  # the 800 million pairs of customer 17 alone take longer
+
+
+def write_orders(spark, folder):
+    """Made-up orders of two customers."""
+    log = [(k, T0 + dt.timedelta(seconds=3 * k), k, (k, 1 + k % 2, 1, 1, 30, "NEW", None)) for k in range(6)]
+    spark.createDataFrame(log, LOG_SCHEMA).write.parquet(f"{folder}/order_log.parquet")
+    for name in ("customer", "product"):
+        spark.createDataFrame([(1, "a", 150, 0), (2, "b", 90, 5)], ACCOUNT_SCHEMA).write.parquet(
+            f"{folder}/{name}_accounts.parquet")
+
+
+def test_audits_carry_no_order_fields(spark, tmp_path):
+    write_orders(spark, tmp_path)
+    for _, replayed, _ in ledger_jobs._closing(spark, str(tmp_path)):
+        assert not {"key", "ts", "status", "price"} & set(replayed.columns)
