@@ -28,7 +28,7 @@ spark.stop()
 """
 
 
-@pytest.mark.parametrize("side", ["payment"])
+@pytest.mark.parametrize("side", ["payment", "stock"])
 def test_listener(tmp_path, side):
     hidden = tmp_path / "hidden" / "google"  # stands before the installed package, if there is one
     hidden.mkdir(parents=True)
