@@ -12,14 +12,6 @@ os.environ["PYTHONPATH"] = os.pathsep.join(p for p in (ROOT, os.environ.get("PYT
 os.environ["TZ"] = "UTC"
 time.tzset()
 
-DATA = os.environ["TEST_DATA_DIR"]
-
-
-def tables(name: str) -> str:
-    """A folder of stored tables under the test data root (sf0.001, sf0.01, odd, ...)."""
-    return os.path.join(DATA, name)
-
-
 @pytest.fixture(scope="session")
 def spark():
     from holdfast.session import build_session

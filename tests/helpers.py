@@ -10,6 +10,11 @@ TABLES = ["order_log", "payment_replies", "stock_replies", "customer_accounts",
           "broker_records", "order_submissions"]
 
 
+def tables(name: str) -> str:
+    """A folder of stored tables under the test data root (sf0.001, sf0.01, odd, ...)."""
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 def norm(v):
     if isinstance(v, float):
         return round(v, 9)

@@ -2,7 +2,7 @@
 
 import shutil
 
-from conftest import tables
+from helpers import tables
 from pyspark.sql import functions as F
 
 from holdfast.plans import intake_jobs, log_jobs, model_jobs, reply_reports

@@ -2,8 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from conftest import tables
-from helpers import rows_of
+from helpers import rows_of, tables
 from holdfast.operators.records import flatten, one_per_seq
 from holdfast.schemas import ORDER_FIELDS
 from holdfast.sources.tables import load

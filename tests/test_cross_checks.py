@@ -6,8 +6,7 @@ import os
 
 import pytest
 
-from conftest import tables
-from helpers import duck_rows, rows_of
+from helpers import duck_rows, rows_of, tables
 from holdfast.plans import cross_checks as C, order_reports, saga_jobs
 from holdfast.plans.reply_reports import replies_outside_window
 from holdfast.schemas import BROKER_SCHEMA, LOG_SCHEMA

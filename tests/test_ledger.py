@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from conftest import tables
+from helpers import tables
 from holdfast.operators import ledger as L
 from holdfast.operators.services import PAYLOAD, PAYMENT, STOCK, listener_events
 from holdfast.plans import ledger_jobs

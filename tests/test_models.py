@@ -5,7 +5,7 @@ import math
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
-from conftest import tables
+from helpers import tables
 from holdfast.plans import model_jobs
 
 

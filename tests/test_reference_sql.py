@@ -2,8 +2,7 @@
 
 import pytest
 
-from conftest import tables
-from helpers import duck_rows, rows_of
+from helpers import duck_rows, rows_of, tables
 from holdfast.plans import account_jobs as A, log_jobs, order_reports as O, reply_reports as R
 from holdfast.streaming import jobs as S
 

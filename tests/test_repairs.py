@@ -3,7 +3,7 @@
 from collections import defaultdict
 
 import pytest
-from conftest import tables
+from helpers import tables
 from pyspark.sql import functions as F
 
 from holdfast.functions.codec import murmur2

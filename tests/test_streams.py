@@ -13,8 +13,7 @@ import time
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import tables
-from helpers import rows_of
+from helpers import rows_of, tables
 from holdfast.operators import ledger as L
 from holdfast.plans import intake_jobs, ledger_jobs, log_jobs, reply_reports
 from holdfast.sources.tables import load

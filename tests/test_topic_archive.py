@@ -2,7 +2,7 @@
 
 from collections import Counter
 
-from conftest import tables
+from helpers import tables
 
 from holdfast.schemas import BROKER_SCHEMA
 from holdfast.sources.tables import load
