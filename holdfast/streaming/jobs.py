@@ -138,30 +138,20 @@ def pair_arrivals(batch: DataFrame, out_dir: str, batch_id: int, window_seconds:
     return pairs
 
 
-def reply_streams(spark: SparkSession, tables_dir: str, max_files: int | None = None,
-                  lateness: str = REPLY_LATENESS) -> tuple[DataFrame, DataFrame]:
-    """Flattened payment and stock reply streams, one row per reply."""
-    def side(name):
-        s = read_stream(spark, tables_dir, name, max_files)
-        s = s.filter(F.col("key").isNotNull() & F.col("value").isNotNull())
-        return flatten(one_per_seq_stream(s, lateness))
-    return side("payment_replies"), side("stock_replies")
-
-
 def start_join_replies(spark: SparkSession, tables_dir: str, out_dir: str, max_files: int | None = None,
                        window_seconds: int = 10) -> None:
-    """Stream-stream interval join of the two reply streams into a Parquet sink."""
-    pay, stock = reply_streams(spark, tables_dir, max_files)
-    pairs = pair_replies(pay, stock, window_seconds).select(*JOIN_COLUMNS)
-    writer = pairs.writeStream.format("parquet").option("path", f"{out_dir}/pairs").outputMode("append")
-    run_until_done(writer, out_dir)
+    """Interval join of the two reply streams into a log of pairs."""
+    def each_batch(batch: DataFrame, batch_id: int) -> None:
+        append_once(pair_arrivals(batch, out_dir, batch_id, window_seconds).select(*JOIN_COLUMNS), f"{out_dir}/pairs", batch_id)
+
+    run_until_done(reply_stream(spark, tables_dir, max_files).writeStream.foreachBatch(each_batch), out_dir)
 
 
 def stream_join_replies(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Reply pairs within ten seconds, joined as streams with watermarked state."""
+    """Reply pairs within ten seconds, joined as streams; the watermark bounds what is kept for later replies."""
     out = _fresh_dir(spark, "join_replies")
     start_join_replies(spark, tables_dir, out)
-    return spark.read.parquet(f"{out}/pairs")
+    return _read_log(spark, f"{out}/pairs")
 
 
 def start_confirm_orders(spark: SparkSession, tables_dir: str, out_dir: str, max_files: int | None = None,

@@ -6,6 +6,7 @@ added, together with repeated copies of early records, and the stream is
 started again on the same checkpoint folder.
 """
 
+import datetime as dt
 import os
 import tempfile
 import time
@@ -20,6 +21,7 @@ from holdfast.sources.tables import load
 from holdfast.operators.services import REPLY_COLUMNS
 from holdfast.streaming import jobs as S
 from holdfast.streaming.services import live_balances, service_replies
+from holdfast.streaming.sinks import read_latest
 
 SRC = tables("odd")
 ACCOUNTS = ["customer_accounts", "product_accounts"]
@@ -137,3 +139,16 @@ def test_ingest_restart(spark):
     assert rows_of(got) == rows_of(intake_jobs.number_submissions(subs, 5))
     ids = sorted(r["id"] for r in got.select("id").collect())
     assert ids == list(range(5, 5 + subs.count()))
+
+
+def test_join_replies_restart(spark):
+    d, add_rest = staged(spark, ["payment_replies", "stock_replies"])
+    out = tempfile.mkdtemp(prefix="holdfast-stream-")
+    S.start_join_replies(spark, d, out, max_files=1)
+    add_rest()
+    S.start_join_replies(spark, d, out, max_files=1)
+    got = spark.read.parquet(f"{out}/pairs/batch-*")
+    assert rows_of(got) == rows_of(reply_reports.join_replies(spark, SRC).select(*got.columns))
+    # What waits for a partner is bounded by the lateness allowance, not by the length of the streams.
+    oldest, last = read_latest(spark, f"{out}/waiting", S.reply_stream(spark, d).schema).agg(F.min("ts"), F.max("ts")).first()
+    assert last - oldest < dt.timedelta(hours=36)
