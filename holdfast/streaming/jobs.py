@@ -273,14 +273,13 @@ def start_validate_order_log(spark: SparkSession, tables_dir: str, out_dir: str,
     log = read_stream(spark, tables_dir, "order_log", max_files)
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
+        # The batch itself is read again where needed: kept in memory, a task's part of it is many times its file's size.
         reason = validation_reason(F.col("key"), F.col("value"))
         judged = unseen(batch, out_dir, batch_id).withColumn("reason", reason).persist()
         append_once(judged.filter(F.col("reason").isNull()).select(*batch.columns), f"{out_dir}/clean", batch_id)
         append_once(judged.filter(F.col("reason").isNotNull()).select("seq", "key", "reason"),
                     f"{out_dir}/quarantine", batch_id)
         judged.unpersist()
-        batch.unpersist()
 
     run_until_done(log.writeStream.foreachBatch(each_batch), out_dir)
 

@@ -152,3 +152,13 @@ def test_join_replies_restart(spark):
     # What waits for a partner is bounded by the lateness allowance, not by the length of the streams.
     oldest, last = read_latest(spark, f"{out}/waiting", S.reply_stream(spark, d).schema).agg(F.min("ts"), F.max("ts")).first()
     assert last - oldest < dt.timedelta(hours=36)
+
+
+def test_validation_keeps_no_raw_batch_in_memory(spark, monkeypatch):
+    d = tempfile.mkdtemp(prefix="holdfast-stage-")
+    load(spark, SRC, "order_log").limit(50).write.parquet(f"{d}/order_log.parquet")
+    kept, frame = [], type(spark.range(0))
+    persist = frame.persist
+    monkeypatch.setattr(frame, "persist", lambda self, *a: kept.append(self.columns) or persist(self, *a))
+    S.start_validate_order_log(spark, d, tempfile.mkdtemp(prefix="holdfast-stream-"))
+    assert kept and all("reason" in columns for columns in kept)
