@@ -1,9 +1,10 @@
 """Record-level views of a log.
 
 Rows of a log that share ``seq`` are identical copies of one record, so every
-count starts from one row per ``seq``.  The deduplication is a map-side
-partial aggregate followed by one shuffle on ``seq``, which spreads evenly
-whatever the skew of keys or accounts.
+count starts from one row per ``seq``.  The deduplication is one shuffle on
+``seq``, which spreads evenly whatever the skew of keys or accounts.  Copies
+are few, so records are not sorted to find some before the shuffle: that would
+hold a whole file split in memory.
 """
 
 from pyspark.sql import DataFrame
@@ -14,7 +15,7 @@ from holdfast.schemas import NEW, ORDER_FIELDS
 
 def one_per_seq(log: DataFrame) -> DataFrame:
     """One row per record (copies sharing a seq collapse)."""
-    return log.dropDuplicates(["seq"])
+    return log.repartition("seq").dropDuplicates(["seq"])
 
 
 def with_value(log: DataFrame) -> DataFrame:
@@ -39,9 +40,9 @@ def new_orders(log: DataFrame, require_key: bool = True) -> DataFrame:
     cond = F.col("value").isNotNull() & status_is(NEW)
     if require_key:
         cond = cond & F.col("key").isNotNull()
-    return flatten(one_per_seq(log.filter(cond)))
+    return one_per_seq(flatten(log.filter(cond)))
 
 
 def replies(reply_log: DataFrame) -> DataFrame:
     """Replies with a key and a value, one per seq, flattened."""
-    return flatten(one_per_seq(reply_log.filter(F.col("key").isNotNull() & F.col("value").isNotNull())))
+    return one_per_seq(flatten(reply_log.filter(F.col("key").isNotNull() & F.col("value").isNotNull())))
