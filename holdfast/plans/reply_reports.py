@@ -133,9 +133,14 @@ def missing_replies(spark: SparkSession, tables_dir: str) -> DataFrame:
 def orphan_replies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Replies whose key never appears as a NEW order in the orders log."""
     orders = _order_keys(spark, tables_dir)
-    p = _replies(spark, tables_dir, "payment_replies").select(F.lit("payment").alias("side"), "seq", "key", "status")
-    s = _replies(spark, tables_dir, "stock_replies").select(F.lit("stock").alias("side"), "seq", "key", "status")
-    return p.unionByName(s).join(orders, "key", "left_anti").select("side", "seq", "key", "status")
+
+    def side(name):
+        log = load(spark, tables_dir, f"{name}_replies").filter(F.col("key").isNotNull() & F.col("value").isNotNull())
+        return log.select(F.lit(name).alias("side"), "seq", "key", F.col("value.status").alias("status"))
+
+    # Copies are dropped last, when few replies are left.
+    orphans = side("payment").unionByName(side("stock")).join(orders, "key", "left_anti")
+    return orphans.dropDuplicates(["side", "seq"]).select("side", "seq", "key", "status")
 
 
 def open_holds(spark: SparkSession, tables_dir: str) -> DataFrame:
