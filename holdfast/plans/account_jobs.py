@@ -8,13 +8,15 @@ AQE skew splitting, so a hot account never lands whole in one join task.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast.functions.status import releases_on
 from holdfast.operators.positions import number_rows
 from holdfast.operators.records import flatten, new_orders, one_per_seq, status_is
-from holdfast.schemas import CONFIRMED, ROLLBACK
+from holdfast.schemas import CONFIRMED, NEW, ROLLBACK
 from holdfast.sources.store import write_version
 from holdfast.sources.tables import load
 
@@ -45,20 +47,16 @@ def lookup_product(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def unknown_accounts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """NEW orders whose customer or product is null or absent, per side."""
-    orders = new_orders(load(spark, tables_dir, "order_log"), require_key=False)
+    orders = flatten(load(spark, tables_dir, "order_log").filter(F.col("value").isNotNull() & status_is(NEW)))
     parts = []
     for side, (table, id_col, _) in SIDES.items():
-        ids = load(spark, tables_dir, table).select(F.col("id").alias(id_col))
-        nulls = orders.filter(F.col(id_col).isNull()).withColumn("reason", F.lit("null"))
-        missing = orders.filter(F.col(id_col).isNotNull()).join(ids, id_col, "left_anti").withColumn(
-            "reason", F.lit("missing")
-        )
-        parts.append(
-            nulls.unionByName(missing).select(
-                "seq", F.lit(side).alias("side"), "key", F.col(id_col).alias("account_id"), "reason"
-            )
-        )
-    return parts[0].unionByName(parts[1])
+        ids = load(spark, tables_dir, table).select(F.col("id").alias("account_id"))
+        asked = orders.select("seq", F.lit(side).alias("side"), "key", F.col(id_col).alias("account_id"))
+        parts.append(asked.filter(F.col("account_id").isNull()).withColumn("reason", F.lit("null")))
+        parts.append(asked.filter(F.col("account_id").isNotNull()).join(ids, "account_id", "left_anti").withColumn(
+            "reason", F.lit("missing")))
+    # Copies are dropped last, when few orders are left.
+    return reduce(DataFrame.unionByName, parts).dropDuplicates(["seq", "side"]).select("seq", "side", "key", "account_id", "reason")
 
 
 def _settle(spark, tables_dir, side, kind, compensation="holder"):
