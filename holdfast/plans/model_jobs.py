@@ -18,9 +18,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from holdfast.functions.time import MICROS_PER_HOUR
-from holdfast.operators.records import new_orders, one_per_seq
-from holdfast.operators.state import last_per_key
-from holdfast.schemas import CONFIRMED, OUTCOME_STATUSES
+from holdfast.operators.records import new_orders
+from holdfast.schemas import CONFIRMED, NEW, OUTCOME_STATUSES
 from holdfast.session import new_version_dir
 from holdfast.sources.tables import load
 
@@ -36,12 +35,13 @@ def _hour(ts: str) -> F.Column:
     return micros - F.pmod(micros, F.lit(MICROS_PER_HOUR))
 
 
-def prior_counts(events: DataFrame, account: str, prefix: str) -> DataFrame:
+def prior_counts(events: DataFrame, account: str, prefix: str, accounts: DataFrame | None = None) -> DataFrame:
     """Per order row: outcomes and confirmations of the account strictly before it.
 
     ``events`` rows: account column, ``t`` (micros), ``kind`` (0 order,
     1 outcome), ``confirmed`` (0/1, outcomes only), ``seq``.  Outcomes at the
-    same instant as an order do not count for it.
+    same instant as an order do not count for it.  With ``accounts`` each row
+    also has the account's opening ``available`` amount.
     """
     e = events.withColumn("hour", F.col("t") - F.pmod(F.col("t"), F.lit(MICROS_PER_HOUR)))
     per_hour = e.groupBy(account, "hour").agg(
@@ -53,58 +53,51 @@ def prior_counts(events: DataFrame, account: str, prefix: str) -> DataFrame:
         F.coalesce(F.sum("h_out").over(before), F.lit(0)).alias("off_out"),
         F.coalesce(F.sum("h_conf").over(before), F.lit(0)).alias("off_conf"),
     )
-    inside = Window.partitionBy(account, "hour").orderBy("t", F.col("kind").desc(), "seq").rowsBetween(
-        Window.unboundedPreceding, -1)
+    more = []
+    if accounts is not None:  # there are fewer hours of accounts than orders
+        more = [f"{prefix}_available"]
+        offsets = offsets.join(accounts.select(F.col("id").alias(account), F.col("available").alias(more[0])), account, "left")
+    earlier = Window.partitionBy(account, "hour").orderBy("t").rangeBetween(Window.unboundedPreceding, -1)
     ranked = e.select(
-        "*",
-        F.coalesce(F.sum("kind").over(inside), F.lit(0)).alias("in_out"),
-        F.coalesce(F.sum("confirmed").over(inside), F.lit(0)).alias("in_conf"),
+        account, "hour", "seq", "kind",
+        F.coalesce(F.sum("kind").over(earlier), F.lit(0)).alias("in_out"),
+        F.coalesce(F.sum("confirmed").over(earlier), F.lit(0)).alias("in_conf"),
     ).filter(F.col("kind") == 0)
-    # Same-instant outcomes sort before the order but must not count: subtract them.
-    same_t = e.filter(F.col("kind") == 1).groupBy(account, "t").agg(
-        F.sum("kind").alias("s_out"), F.sum("confirmed").alias("s_conf"))
-    j = ranked.join(offsets, [account, "hour"]).join(same_t, [account, "t"], "left")
-    outs = F.col("off_out") + F.col("in_out") - F.coalesce(F.col("s_out"), F.lit(0))
-    confs = F.col("off_conf") + F.col("in_conf") - F.coalesce(F.col("s_conf"), F.lit(0))
-    return j.select(
+    outs, confs = F.col("off_out") + F.col("in_out"), F.col("off_conf") + F.col("in_conf")
+    return ranked.join(offsets, [account, "hour"]).select(
         "seq",
         outs.alias(f"{prefix}_prior_outcomes"),
         F.when(outs > 0, confs / outs).otherwise(F.lit(0.5)).alias(f"{prefix}_prior_confirm_rate"),
+        *more,
     )
 
 
 def outcome_training_rows(log: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
     """One row per keyed NEW order: features known at arrival and the label (ends CONFIRMED)."""
     orders = new_orders(log).filter(F.col("customer_id").isNotNull() & F.col("product_id").isNotNull())
-    final = last_per_key(log).select("key", F.col("value.status").alias("final_status"))
-    records = one_per_seq(log.filter(F.col("key").isNotNull() & F.col("value").isNotNull()))
-    first_outcome = records.filter(F.col("value.status").isin(*OUTCOME_STATUSES)).groupBy("key").agg(
-        F.min(F.struct("ts", "seq", F.col("value.status").alias("status"))).alias("o")
-    ).select("key", F.col("o.ts").alias("out_ts"), F.col("o.status").alias("out_status"))
-    # Attach each outcome to the accounts of the order it decides.
-    order_accounts = orders.groupBy("key").agg(
-        F.max(F.struct("seq", "customer_id", "product_id")).alias("a")
-    ).select("key", F.col("a.customer_id").alias("customer_id"), F.col("a.product_id").alias("product_id"))
-    outcomes = first_outcome.join(order_accounts, "key")
+    status, customer, product = F.col("value.status"), F.col("value.customer_id"), F.col("value.product_id")
+    # Copies of a record change none of these.
+    keys = log.filter(F.col("key").isNotNull()).groupBy("key").agg(
+        F.max(F.struct("seq", status.alias("status"))).alias("last"),
+        F.min(F.when(status.isin(*OUTCOME_STATUSES), F.struct("ts", "seq", status.alias("status")))).alias("outcome"),
+        F.max(F.when((status == NEW) & customer.isNotNull() & product.isNotNull(),
+                     F.struct("seq", customer.alias("customer_id"), product.alias("product_id")))).alias("order"))
+    # Each key's first outcome counts for the accounts of the order it decides.
+    outcomes = keys.filter(F.col("outcome").isNotNull() & F.col("order").isNotNull())
 
     def events(account):
         o = orders.select(account, F.unix_micros("ts").alias("t"), F.lit(0).alias("kind"),
                           F.lit(0).alias("confirmed"), "seq")
-        x = outcomes.select(account, F.unix_micros("out_ts").alias("t"), F.lit(1).alias("kind"),
-                            (F.col("out_status") == CONFIRMED).cast("int").alias("confirmed"),
+        x = outcomes.select(F.col(f"order.{account}"), F.unix_micros("outcome.ts").alias("t"), F.lit(1).alias("kind"),
+                            (F.col("outcome.status") == CONFIRMED).cast("int").alias("confirmed"),
                             F.lit(None).cast("long").alias("seq"))
         return o.unionByName(x)
 
-    cust_hist = prior_counts(events("customer_id"), "customer_id", "customer")
-    prod_hist = prior_counts(events("product_id"), "product_id", "product")
     rows = (
-        orders.join(final, "key", "left")
-        .join(cust_hist, "seq", "left")
-        .join(prod_hist, "seq", "left")
-        .join(customers.select(F.col("id").alias("customer_id"), F.col("available").alias("customer_available")),
-              "customer_id", "left")
-        .join(products.select(F.col("id").alias("product_id"), F.col("available").alias("product_available")),
-              "product_id", "left")
+        orders.select("seq", "key", "ts", "price", "product_count")
+        .join(prior_counts(events("customer_id"), "customer_id", "customer", customers), "seq", "left")
+        .join(prior_counts(events("product_id"), "product_id", "product", products), "seq", "left")
+        .join(keys.select("key", F.col("last.status").alias("final_status")), "key", "left")
     )
     return rows.select(
         "seq", "key", "ts",
