@@ -7,7 +7,8 @@ account's events therefore have to be applied one after another.
 
 Plan: the opening balance of every account is unioned with its events as a
 first row, the union is hash-partitioned by account and sorted within each
-partition by ``(account, phase, seq)``.  ``mapInArrow`` then walks each
+partition by ``(account, phase, seq)``; rows are kept narrow, since a busy
+account's are sorted in one task.  ``mapInArrow`` then walks each
 partition once, carrying the balance across Arrow batches, so memory is one
 batch no matter how many events an account has.  Accounts never meet the
 driver and no account group is materialised.  A very hot account is still one
@@ -100,8 +101,6 @@ def _fold_function(payload: list[str]):
             accounts = batch.column("account").to_pylist()
             ops = batch.column("op").to_pylist()
             amounts = batch.column("amount").to_pylist()
-            open_av = batch.column("_open_available").to_pylist()
-            open_rs = batch.column("_open_reserved").to_pylist()
             n = len(accounts)
             row_type = [None] * n
             decision = [None] * n
@@ -132,8 +131,8 @@ def _fold_function(payload: list[str]):
                     known = False
                 op = ops[i]
                 if op == OP_OPEN:
-                    avail = open_av[i]
-                    held = open_rs[i]
+                    avail = amounts[i]
+                    held = batch.column("seq")[i].as_py()
                     known = True
                     continue
                 keep[i] = True
@@ -221,21 +220,16 @@ def replay(events: DataFrame, accounts: DataFrame, payload: list[str] | None = N
         F.coalesce(F.col("amount").cast("long"), F.lit(0)).alias("amount"),
         F.col("phase").cast("int").alias("phase"),
         *payload,
-        F.lit(None).cast("long").alias("_open_available"),
-        F.lit(None).cast("long").alias("_open_reserved"),
-        F.lit(1).alias("_ord"),
     )
     payload_types = {f.name: f.dataType for f in ev.schema.fields if f.name in payload}
+    # An opening row has no phase, so that it comes first; its amounts stand in the columns that events have.
     opens = accounts.select(
         F.col("id").alias("account"),
-        F.lit(None).cast("long").alias("seq"),
+        F.col("reserved").cast("long").alias("seq"),
         F.lit(OP_OPEN).alias("op"),
-        F.lit(0).cast("long").alias("amount"),
+        F.col("available").cast("long").alias("amount"),
         F.lit(None).cast("int").alias("phase"),
         *[F.lit(None).cast(payload_types[p]).alias(p) for p in payload],
-        F.col("available").cast("long").alias("_open_available"),
-        F.col("reserved").cast("long").alias("_open_reserved"),
-        F.lit(0).alias("_ord"),
     )
     out_schema = T.StructType(
         [
@@ -254,7 +248,7 @@ def replay(events: DataFrame, accounts: DataFrame, payload: list[str] | None = N
     ordered = (
         ev.unionByName(opens)
         .repartition("account")
-        .sortWithinPartitions("account", "_ord", "phase", "seq")
+        .sortWithinPartitions("account", F.asc_nulls_first("phase"), "seq")
     )
     return ordered.mapInArrow(_fold_function(payload), out_schema)
 
