@@ -20,14 +20,16 @@ ACCOUNT_TABLES = {"payment": "customer_accounts", "stock": "product_accounts"}
 
 def _records(spark, tables_dir) -> DataFrame:
     log = load(spark, tables_dir, "order_log")
-    return flatten(one_per_seq(log.filter(F.col("key").isNotNull() & F.col("value").isNotNull())))
+    return one_per_seq(flatten(log.filter(F.col("key").isNotNull() & F.col("value").isNotNull())))
 
 
 def replay_service(spark: SparkSession, tables_dir: str, side: Side, compensation: str = "holder", payload=PAYLOAD):
     """(replayed ledger with the ``payload`` columns, set-aside records, opening accounts) for one service."""
     accounts = load(spark, tables_dir, ACCOUNT_TABLES[side.name])
     events, set_aside = listener_events(_records(spark, tables_dir), side, compensation)
-    replayed = L.replay(events, accounts, payload)
+    replayed = L.replay(events, accounts)
+    if payload:  # joined afterwards, so that a busy account's task does not sort them
+        replayed = replayed.join(events.select("seq", *payload), "seq", "left")
     return replayed, set_aside, accounts
 
 

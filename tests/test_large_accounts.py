@@ -4,7 +4,7 @@ import datetime as dt
 import time
 
 from helpers import rows_of
-from holdfast.plans import ledger_jobs, order_reports
+from holdfast.plans import account_jobs, ledger_jobs, order_reports, reply_reports
 from holdfast.schemas import ACCOUNT_SCHEMA, LOG_SCHEMA
 from pyspark.sql import functions as F
 
@@ -42,3 +42,26 @@ def test_audits_carry_no_order_fields(spark, tmp_path):
     write_orders(spark, tmp_path)
     for _, replayed, _ in ledger_jobs._closing(spark, str(tmp_path)):
         assert not {"key", "ts", "status", "price"} & set(replayed.columns)
+
+
+def plan_of(df):
+    return df._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_services_sort_no_order_fields_by_account(spark, tmp_path):
+    write_orders(spark, tmp_path)
+    for side in (ledger_jobs.PAYMENT, ledger_jobs.STOCK):
+        replayed, _, _ = ledger_jobs.replay_service(spark, str(tmp_path), side)
+        assert {"key", "ts", "status", "price"} <= set(replayed.columns)
+        sort = next(line for line in plan_of(replayed.select("row_type", "seq")).splitlines() if "MapInArrow" in line)
+        assert "source" not in sort and "product_id" not in sort
+
+
+def test_few_rows_are_left_when_copies_are_dropped(spark, tmp_path):
+    write_orders(spark, tmp_path)
+    for name in ("payment", "stock"):
+        spark.read.parquet(f"{tmp_path}/order_log.parquet").write.parquet(f"{tmp_path}/{name}_replies.parquet")
+    for job in (reply_reports.orphan_replies, account_jobs.unknown_accounts):
+        lines = plan_of(job(spark, str(tmp_path))).splitlines()
+        first = {word: next(i for i, line in enumerate(lines) if word in line) for word in ("Aggregate", "LeftAnti")}
+        assert first["Aggregate"] < first["LeftAnti"]
