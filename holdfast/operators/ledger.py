@@ -7,8 +7,10 @@ account's events therefore have to be applied one after another.
 
 Plan: the opening balance of every account is unioned with its events as a
 first row, the union is hash-partitioned by account and sorted within each
-partition by ``(account, phase, seq)``; rows are kept narrow, since a busy
-account's are sorted in one task.  ``mapInArrow`` then walks each
+partition by ``(account, phase, seq)``.  A busy account's events all meet in one
+task, so stretches of the log are sorted by themselves before, and long runs of
+one account are packed into one compressed row each: the task sorts the runs,
+not their events.  ``mapInArrow`` then walks each
 partition once, carrying the balance across Arrow batches, so memory is one
 batch no matter how many events an account has.  Accounts never meet the
 driver and no account group is materialised.  A very hot account is still one
@@ -45,6 +47,10 @@ RUN_EVENTS = 1024
 #: Runs shorter than this cost more than single steps, of which this many follow then.
 SHORT_RUN = 64
 SINGLE_STEPS = 4096
+#: Log positions whose events of one account are sorted together before they are packed.
+STRETCH = 4_000_000
+#: Runs of one account and phase from this length on are packed.
+PACK_EVENTS = 256
 
 
 def settle_account(available: int, reserved: int, op: np.ndarray, amount: np.ndarray):
@@ -90,6 +96,52 @@ def settle_account(available: int, reserved: int, op: np.ndarray, amount: np.nda
     return accepted, after, reserved + np.cumsum(held)
 
 
+def _pack(batches):
+    """Compress the long runs in sorted batches; a run ends with its account, phase or stretch."""
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        account, phase, seq = (batch.column(c).fill_null(-1).to_numpy() for c in ("account", "phase", "seq"))
+        # A task may have several stretches of one account, while those between them are in other tasks.
+        group = np.stack([account, phase, seq // STRETCH])
+        starts = np.flatnonzero(np.append(True, (group[:, 1:] != group[:, :-1]).any(axis=0)))
+        sizes = np.diff(np.append(starts, batch.num_rows))
+        packed = np.full(batch.num_rows, None, object)
+        keep = np.ones(batch.num_rows, bool)
+        for start, size in zip(starts[sizes >= PACK_EVENTS].tolist(), sizes[sizes >= PACK_EVENTS].tolist()):
+            run, sink = batch.slice(start, size), pa.BufferOutputStream()
+            with pa.ipc.new_stream(sink, run.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as out:
+                out.write_batch(run)
+            packed[start] = sink.getvalue().to_pybytes()
+            keep[start + 1 : start + size] = False
+        yield batch.append_column("packed", pa.array(packed, pa.binary())).filter(pa.array(keep))
+
+
+def _unpack(batches):
+    """The events in order, with those of packed runs in the place of their row."""
+    for batch in batches:
+        packed = batch.column("packed")
+        batch = batch.select([c for c in batch.schema.names if c != "packed"])
+        done = 0
+        for at in np.flatnonzero(packed.is_valid().to_numpy(zero_copy_only=False)).tolist():
+            if at > done:
+                yield batch.slice(done, at - done)
+            yield from pa.ipc.open_stream(packed[at].as_py())
+            done = at + 1
+        if done < batch.num_rows:
+            yield batch.slice(done)
+
+
+def pack_runs(events: DataFrame) -> DataFrame:
+    """Ledger events with each long run of one account as a single row, at the position of its first event.
+
+    ``packed`` holds the events of such a row and is null for single events.
+    """
+    schema = T.StructType([*events.schema.fields, T.StructField("packed", T.BinaryType())])
+    stretches = events.repartition("account", "phase", F.floor(F.col("seq") / STRETCH))
+    return stretches.sortWithinPartitions("account", "phase", "seq").mapInArrow(_pack, schema)
+
+
 def _fold_function(payload: list[str]):
     def fold(batches):
         cur = None
@@ -97,7 +149,7 @@ def _fold_function(payload: list[str]):
         avail = 0
         held = 0
         out_schema = None
-        for batch in batches:
+        for batch in _unpack(batches):
             accounts = batch.column("account").to_pylist()
             ops = batch.column("op").to_pylist()
             amounts = batch.column("amount").to_pylist()
@@ -230,6 +282,7 @@ def replay(events: DataFrame, accounts: DataFrame, payload: list[str] | None = N
         F.col("available").cast("long").alias("amount"),
         F.lit(None).cast("int").alias("phase"),
         *[F.lit(None).cast(payload_types[p]).alias(p) for p in payload],
+        F.lit(None).cast("binary").alias("packed"),
     )
     out_schema = T.StructType(
         [
@@ -246,7 +299,7 @@ def replay(events: DataFrame, accounts: DataFrame, payload: list[str] | None = N
         ]
     )
     ordered = (
-        ev.unionByName(opens)
+        pack_runs(ev).unionByName(opens)
         .repartition("account")
         .sortWithinPartitions("account", F.asc_nulls_first("phase"), "seq")
     )
