@@ -4,6 +4,7 @@ import datetime as dt
 import time
 
 from helpers import rows_of
+from holdfast.operators import ledger as L
 from holdfast.plans import account_jobs, ledger_jobs, order_reports, reply_reports
 from holdfast.schemas import ACCOUNT_SCHEMA, LOG_SCHEMA
 from pyspark.sql import functions as F
@@ -65,3 +66,20 @@ def test_few_rows_are_left_when_copies_are_dropped(spark, tmp_path):
         lines = plan_of(job(spark, str(tmp_path))).splitlines()
         first = {word: next(i for i, line in enumerate(lines) if word in line) for word in ("Aggregate", "LeftAnti")}
         assert first["Aggregate"] < first["LeftAnti"]
+
+
+def test_a_busy_account_is_sorted_by_runs(spark):
+    step = L.STRETCH // 500  # 40 stretches, which share tasks, and a quiet account between them
+    events = spark.range(20_000).select(
+        F.when(F.col("id") % 1000 == 7, 2).otherwise(1).cast("long").alias("account"), (F.col("id") * step).alias("seq"),
+        F.when(F.col("id") % 3 == 2, L.OP_RELEASE).otherwise(L.OP_RESERVE).alias("op"),
+        (F.col("id") * 7919 % 101).alias("amount"), F.lit(0).alias("phase"))
+    assert L.pack_runs(events).count() < 1000
+    accounts = spark.createDataFrame([(1, "a", 500, 0), (2, "b", 90, 5)], ACCOUNT_SCHEMA)
+    left, due = {1: 500, 2: 90}, []
+    for e in events.orderBy("seq").collect():
+        accepted = e.op == L.OP_RESERVE and e.amount < left[e.account]
+        left[e.account] += e.amount if e.op == L.OP_RELEASE else -e.amount if accepted else 0
+        due.append((e.seq, left[e.account]))
+    got = L.replay(events, accounts).filter(F.col("row_type") == L.ROW_EVENT).select("seq", "available_after")
+    assert sorted(map(tuple, got.collect())) == due
